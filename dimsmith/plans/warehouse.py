@@ -402,3 +402,19 @@ def change_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.approx_keys_per_day(feed(spark, root))
+
+
+# ---- replay variants ------------------------------------------------------------
+
+def scd2_safe_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole feed to the existing history with replay safeguards."""
+    from dimsmith.operators.replay import safe_apply
+
+    return safe_apply(history(spark, root), _stage(spark, root))
+
+
+def scd2_full_history(spark: SparkSession, root: str) -> DataFrame:
+    """The seeded Type 2 dimension after every distinct change, one at a time."""
+    from dimsmith.operators.replay import full_history
+
+    return full_history(type2.seed(snapshot(spark, root)), feed(spark, root))
