@@ -76,15 +76,33 @@ def full_history(seed: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOME
     ``I``, ``U`` or ``D`` do nothing; a NULL key opens on ``I`` and ``U`` and
     matches nothing.
     """
-    key, ts, seq = spec.key, spec.event_time, spec.change_seq
     I, U, D = (is_op(c, spec) for c in spec.op_codes)
     changes = distinct_changes(feed, spec).filter(I | U | D)
-    order = [F.col(ts).asc_nulls_last(), F.col(seq).asc()]
+    order = [F.col(spec.event_time).asc_nulls_last(), F.col(spec.change_seq).asc()]
+    return apply_steps(seed, changes, order, order, [spec.change_seq], spec)
+
+
+def apply_steps(
+    seed: DataFrame,
+    steps: DataFrame,
+    step_order: list[Column],
+    id_order: list[Column],
+    carry: list[str],
+    spec: DimensionSpec = CUSTOMER,
+) -> DataFrame:
+    """``seed`` after applying ``steps`` one after another, each as a batch of one row per key.
+
+    ``steps`` holds only ``I``, ``U`` and ``D`` rows; ``step_order`` orders the
+    steps of one key (a total order within the key), ``id_order`` orders all
+    opened versions for numbering.  ``carry`` names the extra columns of
+    ``steps`` that the two orders use.
+    """
+    key, ts = spec.key, spec.event_time
 
-    keyed = changes.filter(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(*order)
-    keyed = keyed.withColumn("__barrier", (U | D).cast("int")).withColumn(
-        "__g", F.sum("__barrier").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    keyed = steps.filter(F.col(key).isNotNull())
+    w = Window.partitionBy(key).orderBy(*step_order)
+    keyed = keyed.withColumn("__barrier", is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)).withColumn(
+        "__g", F.sum(F.col("__barrier").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
 
     # Attributes open at the end of each (key, group): the seed in group 0, every
@@ -100,7 +118,7 @@ def full_history(seed: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOME
 
     # Barriers and the start of the run that follows each one.  A run is a stretch
     # of consecutive updates to the same attributes; deletes stand alone.
-    barriers = keyed.filter(F.col("__barrier") == 1).select(key, "__g", spec.op, ts, *spec.attributes)
+    barriers = keyed.filter(F.col("__barrier")).select(key, "__g", spec.op, ts, *spec.attributes)
     wb = Window.partitionBy(key).orderBy("__g")
     prev_op = F.lag(spec.op).over(wb)
     same_as_prev = None
@@ -149,15 +167,16 @@ def full_history(seed: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOME
         return rows.select(
             key, *spec.attributes, F.col(ts).alias(spec.effective_from),
             F.lit(None).cast("timestamp_ntz").alias(spec.effective_to), F.lit(True).alias(spec.is_current),
-            spec.created_at, spec.updated_at, ts, seq, group.alias("__g"),
+            spec.created_at, spec.updated_at, ts, *carry, group.alias("__g"),
         )
 
     opened = (
         as_versions(opening_updates, F.col("__g"))
         .unionByName(as_versions(inserts, F.col("__g")))
-        .unionByName(as_versions(changes.filter(F.col(key).isNull() & (I | U)), F.lit(None).cast("bigint")))
+        .unionByName(as_versions(steps.filter(F.col(key).isNull() & ~is_op(spec.delete_code, spec)),
+                                 F.lit(None).cast("bigint")))
     )
-    numbered = assign_ids(opened, order, largest_id(seed, spec.surrogate_id) + 1, spec.surrogate_id)
+    numbered = assign_ids(opened, id_order, largest_id(seed, spec.surrogate_id) + 1, spec.surrogate_id)
 
     seed_open = type2.current(seed, spec).withColumn("__g", F.lit(0).cast("bigint"))
     seed_rest = type2.closed(seed, spec).select(*spec.type2_columns)

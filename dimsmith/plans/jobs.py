@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dimsmith.operators import type1, type2
+from dimsmith.operators import batches, type1, type2
 from dimsmith.operators.changes import stage_changes
 from dimsmith.operators.keys import KeyViolation, largest_id, require_unique_keys
 from dimsmith.sources.store import DimensionStore
@@ -109,37 +109,59 @@ def run_type2(
     return store.read("type2")
 
 
-def feed_files(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> list[str]:
-    """Distinct change-file names of a feed in ascending order (one entry per file)."""
-    rows = feed.select(spec.source_file).distinct().orderBy(spec.source_file).collect()
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def apply_by_file(
     store: DimensionStore,
     feed: DataFrame,
     kind: str,
-    files: list[str] | None = None,
+    order: DataFrame | None = None,
     spec: DimensionSpec = CUSTOMER,
 ) -> DataFrame:
     """One incremental run per change file, in the given order (default: by name).
 
-    Each run stages only its file's rows and applies them to the previous run's
-    result, then commits the table together with the file name.  Files already
-    recorded in the store are skipped, so a stopped job resumes with the first file
-    not recorded and never applies a file twice.  A Type 1 key error stops the job;
-    the last committed state is the result.
+    The result equals staging each file on its own and applying it to the previous
+    file's result, but it is computed in one pass (see
+    :mod:`dimsmith.operators.batches`) and committed once, together with the names
+    of the files applied.  Files already recorded in the store are skipped, so a
+    stopped job resumes with the files not yet applied and never applies a file
+    twice.  A Type 1 key error stops the sequence before the file that causes it.
+
+    ``order`` has the columns ``source_file`` and ``__step`` (see
+    :func:`batches.batches_by_name` and :func:`batches.batches_by_landing`).
     """
     if kind not in ("type1", "type2"):
         raise ValueError("kind must be 'type1' or 'type2'")
-    order = files if files is not None else feed_files(feed, spec)
-    done = set(store.applied_files())
-    run = run_type1 if kind == "type1" else run_type2
-    for name in order:
-        if name in done:
-            continue
-        try:
-            run(store, feed.filter(F.col(spec.source_file) == F.lit(name)), spec, files=[name])
-        except KeyViolation:
-            break
+    order = order if order is not None else batches.batches_by_name(feed, spec.source_file)
+    done = store.applied_files()
+    if done:
+        order = order.filter(~F.col(spec.source_file).isin(done))
+    # The order lists files, not rows: a few thousand names at most.
+    order = order.select(spec.source_file, batches.STEP).persist()
+    staged = batches.stage_per_batch(feed, order, spec.source_file, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = store.read(kind)
+        if kind == "type1":
+            stop = batches.first_key_error(staged, spec)
+            if stop is not None:
+                staged_ok = staged.filter(F.col(batches.STEP) < stop)
+                order = order.filter(F.col(batches.STEP) < stop)
+            else:
+                staged_ok = staged
+            new = batches.type1_apply_staged(target, staged_ok, spec)
+        else:
+            new = batches.type2_apply_staged(target, staged, spec)
+        names = [r[0] for r in order.orderBy(batches.STEP).collect()]
+        if not names:
+            return target
+        seen = Observation(f"{kind}_by_file")
+        top = F.max(spec.surrogate_id) if kind == "type2" else F.lit(None)
+        rel = store.write_version(kind, new.observe(seen, top.alias("top")))
+        if kind == "type1":
+            store.record("type1", type1=rel, files=names)
+        else:
+            prev = store.latest()
+            floor = prev.next_id if prev and prev.next_id else 1
+            store.record("type2", type2=rel, files=names, next_id=max(floor, (seen.get.get("top") or 0) + 1))
+    finally:
+        staged.unpersist()
+        order.unpersist()
     return store.read(kind)

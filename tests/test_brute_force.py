@@ -22,9 +22,9 @@ def as_tuples(dicts, cols):
     return [tuple(d[c] for c in cols) for d in dicts]
 
 
-@pytest.fixture(scope="module")
-def small(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(spark, request):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     return root, rows(w.snapshot(spark, root)), rows(w.feed(spark, root))
 
 
