@@ -132,10 +132,12 @@ def apply_steps(
         | ~F.coalesce(same_as_prev, F.lit(False))
     )
     barriers = barriers.withColumn("__new_run", new_run)
+    # The nearest later run start: the last mark seen walking the groups backwards.
+    # A growing frame keeps this linear in a key's barriers (a frame reaching to
+    # the end of the key is re-evaluated per row).
     start_mark = F.when(F.col("__new_run"), F.struct(F.col(ts).alias("t")))
-    barriers = barriers.withColumn(
-        "__next_run", F.first(start_mark, ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))
-    )
+    later_first = Window.partitionBy(key).orderBy(F.col("__g").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    barriers = barriers.withColumn("__next_run", F.last(start_mark, ignorenulls=True).over(later_first))
 
     def closing(versions: DataFrame) -> DataFrame:
         """Close each version at the first later barrier that deletes or changes it."""
