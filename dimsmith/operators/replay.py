@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dimsmith.functions.columns import is_op
 from dimsmith.operators import type2
 from dimsmith.operators.keys import assign_ids, largest_id
+from dimsmith.session import checkpoint_dir
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
@@ -104,6 +105,10 @@ def apply_steps(
     keyed = keyed.withColumn("__barrier", is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)).withColumn(
         "__g", F.sum(F.col("__barrier").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+    # Five branches below read the grouped steps; write them once to the shared
+    # checkpoint folder instead of re-running the window for each branch.
+    checkpoint_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
 
     # Attributes open at the end of each (key, group): the seed in group 0, every
     # insert, and every update (its equal versions, or its own new one, stay open).
