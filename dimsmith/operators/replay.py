@@ -15,13 +15,13 @@ that is a delete or an update to other attributes.  Both are joins on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import is_op
 from dimsmith.operators import type2
 from dimsmith.operators.keys import assign_ids, largest_id
-from dimsmith.session import checkpoint_dir
+from dimsmith.operators.prefix import running_sum_by_key
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
@@ -100,15 +100,14 @@ def apply_steps(
     """
     key, ts = spec.key, spec.event_time
 
-    keyed = steps.filter(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(*step_order)
-    keyed = keyed.withColumn("__barrier", is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)).withColumn(
-        "__g", F.sum(F.col("__barrier").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    # Group of each step: the number of barriers (updates and deletes) at or before
+    # it in the key's order.  The running sum splits a hot key over several tasks.
+    barrier = is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)
+    keyed = steps.filter(F.col(key).isNotNull()).withColumn("__barrier", barrier)
+    keyed = running_sum_by_key(keyed.withColumn("__b", barrier.cast("int")), key, step_order, "__b", "__g")
     # Five branches below read the grouped steps; write them once to the shared
-    # checkpoint folder instead of re-running the window for each branch.
-    checkpoint_dir(keyed.sparkSession)
-    keyed = keyed.checkpoint(eager=True)
+    # checkpoint folder instead of recomputing them for each branch.
+    keyed = keyed.drop("__b").checkpoint(eager=True)
 
     # Attributes open at the end of each (key, group): the seed in group 0, every
     # insert, and every update (its equal versions, or its own new one, stay open).
@@ -122,27 +121,35 @@ def apply_steps(
     inserts = keyed.filter(is_op(spec.insert_code, spec))
 
     # Barriers and the start of the run that follows each one.  A run is a stretch
-    # of consecutive updates to the same attributes; deletes stand alone.
+    # of consecutive updates to the same attributes; deletes stand alone.  Each
+    # barrier opens its own group, so the previous barrier is the one in group
+    # g - 1: an equi-join on (key, group) rather than a window over the key.
     barriers = keyed.filter(F.col("__barrier")).select(key, "__g", spec.op, ts, *spec.attributes)
-    wb = Window.partitionBy(key).orderBy("__g")
-    prev_op = F.lag(spec.op).over(wb)
+    prev = barriers.select(
+        key, (F.col("__g") + 1).alias("__g"), F.col(spec.op).alias("__pop"),
+        *[F.col(x).alias(f"__p_{x}") for x in spec.attributes],
+    )
+    barriers = barriers.join(prev, [key, "__g"], "left")
     same_as_prev = None
     for x in spec.attributes:
-        c = F.col(x).eqNullSafe(F.lag(x).over(wb))
+        c = F.col(x).eqNullSafe(F.col(f"__p_{x}"))
         same_as_prev = c if same_as_prev is None else same_as_prev & c
     new_run = (
         is_op(spec.delete_code, spec)
-        | prev_op.isNull()
-        | (prev_op == F.lit(spec.delete_code))
+        | F.col("__pop").isNull()
+        | (F.col("__pop") == F.lit(spec.delete_code))
         | ~F.coalesce(same_as_prev, F.lit(False))
     )
-    barriers = barriers.withColumn("__new_run", new_run)
-    # The nearest later run start: the last mark seen walking the groups backwards.
-    # A growing frame keeps this linear in a key's barriers (a frame reaching to
-    # the end of the key is re-evaluated per row).
-    start_mark = F.when(F.col("__new_run"), F.struct(F.col(ts).alias("t")))
-    later_first = Window.partitionBy(key).orderBy(F.col("__g").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    barriers = barriers.withColumn("__next_run", F.last(start_mark, ignorenulls=True).over(later_first))
+    barriers = barriers.select(key, "__g", spec.op, ts, *spec.attributes, new_run.alias("__new_run"))
+    # Number the runs of each key; a barrier's next run start is the first barrier
+    # of the following run, again an equi-join on (key, run).
+    barriers = running_sum_by_key(
+        barriers.withColumn("__nr", F.col("__new_run").cast("int")), key, [F.col("__g").asc()], "__nr", "__run"
+    )
+    starts = barriers.filter(F.col("__new_run")).select(
+        key, (F.col("__run") - 1).alias("__run"), F.struct(F.col(ts).alias("t")).alias("__next_run")
+    )
+    barriers = barriers.join(starts, [key, "__run"], "left").drop("__nr", "__run")
 
     def closing(versions: DataFrame) -> DataFrame:
         """Close each version at the first later barrier that deletes or changes it."""
