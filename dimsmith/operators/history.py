@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import ts_literal
+from dimsmith.operators.prefix import running_by_key
 from dimsmith.operators.type2 import current
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
@@ -148,12 +149,15 @@ def integrity(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     periods = history.filter(
         F.col(key).isNotNull() & start.isNotNull() & (end.isNull() | (end > start))
     ).select(sid, key, spec.effective_from, spec.effective_to)
-    w = Window.partitionBy(key).orderBy(start.asc(), end.asc_nulls_last(), F.col(sid).asc())
     far = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
     end_or_far = F.coalesce(end, far)
-    flagged = periods.withColumn(
-        "prev_end", F.max(end_or_far).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("next_start", F.lead(start).over(w))
+    periods = periods.withColumn("__end", end_or_far)
+    # Latest end among earlier periods, and earliest start among later ones (the
+    # next start, as periods are in start order); both split a hot key over tasks.
+    forward = [start.asc(), end.asc_nulls_last(), F.col(sid).asc()]
+    backward = [start.desc(), end.desc_nulls_first(), F.col(sid).desc()]
+    flagged = running_by_key(periods, key, forward, "__end", "prev_end", "max", exclusive=True)
+    flagged = running_by_key(flagged, key, backward, spec.effective_from, "next_start", "min", exclusive=True)
     overlap = flagged.filter(
         F.coalesce(F.col("prev_end") > start, F.lit(False))
         | F.coalesce(F.col("next_start") < end_or_far, F.lit(False))

@@ -1,12 +1,13 @@
-"""Running sums within a key that do not gather a hot key in one task.
+"""Running aggregates within a key that do not gather a hot key in one task.
 
 A window partitioned by key sorts and scans all rows of a key in one task, so a
 customer holding a third of the feed would hold a third of the work.  Here rows
 are range-partitioned on (key, order), which splits a hot key over several
 partitions, and checkpointed so the split is fixed.  Each (partition, key) piece
-sums its own rows; a key has at most one piece per partition, so a window over
-pieces gives what the key's earlier pieces carry in.  A row's running sum is that
-carry plus the running sum inside its piece, which is bounded by a partition.
+aggregates its own rows; a key has at most one piece per partition, so a window
+over pieces gives what the key's earlier pieces carry in.  A row's running value
+combines that carry with the running value inside its piece, which is bounded by
+a partition.
 """
 
 from __future__ import annotations
@@ -16,20 +17,40 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators.keys import positioned
 
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
-def running_sum_by_key(df: DataFrame, key: str, order: list[Column], value: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    ``order`` should be a total order within each key; rows that tie get running
-    sums in an unspecified but fixed order.  All NULL keys form one key.
+def _combine(how: str, carry: Column, within: Column) -> Column:
+    if how == "sum":
+        return (F.coalesce(carry, F.lit(0)) + F.coalesce(within, F.lit(0))).cast("bigint")
+    # greatest and least skip NULLs, so a missing carry or an empty frame drops out.
+    return F.greatest(carry, within) if how == "max" else F.least(carry, within)
+
+
+def running_by_key(
+    df: DataFrame, key: str, order: list[Column], value: str, out: str, how: str = "sum", exclusive: bool = False
+) -> DataFrame:
+    """``df`` with ``out``: ``how`` (sum, max or min) of ``value`` over the key's earlier rows.
+
+    Rows up to and including this one, or only the earlier ones when ``exclusive``
+    (then a key's first row gets 0 for a sum and NULL for max and min).  ``order``
+    should be a total order within each key; tied rows take a fixed but unspecified
+    order.  All NULL keys form one key.
     """
+    agg = _AGG[how]
     tagged = positioned(df, [F.col(key).asc_nulls_last(), *order])
-    pieces = tagged.groupBy("__pid", key).agg(F.sum(value).alias("__piece"))
+    pieces = tagged.groupBy("__pid", key).agg(agg(value).alias("__piece"))
     earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select("__pid", key, F.coalesce(F.sum("__piece").over(earlier), F.lit(0)).alias("__carry"))
+    pieces = pieces.select("__pid", key, agg("__piece").over(earlier).alias("__carry"))
     t, p = tagged.alias("t"), pieces.alias("p")
     same_piece = (F.col("t.__pid") == F.col("p.__pid")) & F.col(f"t.{key}").eqNullSafe(F.col(f"p.{key}"))
     joined = t.join(p, same_piece, "inner").select("t.*", "p.__carry")
-    within = Window.partitionBy("__pid", key).orderBy("__pos").rowsBetween(Window.unboundedPreceding, 0)
-    total = (F.col("__carry") + F.sum(value).over(within)).cast("bigint")
-    return joined.withColumn(out, total).select(*df.columns, out)
+    last = -1 if exclusive else 0
+    within = Window.partitionBy("__pid", key).orderBy("__pos").rowsBetween(Window.unboundedPreceding, last)
+    value_so_far = _combine(how, F.col("__carry"), agg(value).over(within))
+    return joined.withColumn(out, value_so_far).select(*df.columns, out)
+
+
+def running_sum_by_key(df: DataFrame, key: str, order: list[Column], value: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+    return running_by_key(df, key, order, value, out, "sum")

@@ -51,3 +51,16 @@ def test_hot_key_really_spans_partitions(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k bigint, t int, v int")
     assert running_sum_by_key(df, "k", [F.col("t").asc()], "v", "s").count() == 0
+
+
+def test_exclusive_max_and_min_match_window(spark):
+    from dimsmith.operators.prefix import running_by_key
+
+    rows = [(1, i, (i * 7919) % 1000) for i in range(2500)] + [(2, 0, 5), (2, 1, 3), (None, 0, 9), (None, 1, 4)]
+    df = spark.createDataFrame(rows, "k bigint, t int, v int")
+    order = [F.col("t").asc()]
+    before = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    for how, fn in (("max", F.max), ("min", F.min)):
+        got = running_by_key(df, "k", order, "v", "r", how, exclusive=True)
+        want = df.withColumn("r", fn("v").over(before))
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
