@@ -152,12 +152,13 @@ def integrity(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     far = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
     end_or_far = F.coalesce(end, far)
     periods = periods.withColumn("__end", end_or_far)
-    # Latest end among earlier periods, and earliest start among later ones (the
-    # next start, as periods are in start order); both split a hot key over tasks.
+    # Latest end among earlier periods and the next period's start, in one pass
+    # that splits a hot key over tasks.
     forward = [start.asc(), end.asc_nulls_last(), F.col(sid).asc()]
-    backward = [start.desc(), end.desc_nulls_first(), F.col(sid).desc()]
-    flagged = running_by_key(periods, key, forward, "__end", "prev_end", "max", exclusive=True)
-    flagged = running_by_key(flagged, key, backward, spec.effective_from, "next_start", "min", exclusive=True)
+    flagged = running_by_key(
+        periods, key, forward, "__end", "prev_end", "max", exclusive=True,
+        following=(spec.effective_from, "next_start"),
+    )
     overlap = flagged.filter(
         F.coalesce(F.col("prev_end") > start, F.lit(False))
         | F.coalesce(F.col("next_start") < end_or_far, F.lit(False))

@@ -28,27 +28,47 @@ def _combine(how: str, carry: Column, within: Column) -> Column:
 
 
 def running_by_key(
-    df: DataFrame, key: str, order: list[Column], value: str, out: str, how: str = "sum", exclusive: bool = False
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    value: str,
+    out: str,
+    how: str = "sum",
+    exclusive: bool = False,
+    following: tuple[str, str] | None = None,
 ) -> DataFrame:
     """``df`` with ``out``: ``how`` (sum, max or min) of ``value`` over the key's earlier rows.
 
     Rows up to and including this one, or only the earlier ones when ``exclusive``
     (then a key's first row gets 0 for a sum and NULL for max and min).  ``order``
     should be a total order within each key; tied rows take a fixed but unspecified
-    order.  All NULL keys form one key.
+    order.  All NULL keys form one key.  ``following=(col, name)`` also adds the
+    next row's ``col`` in the key as ``name`` (NULL on the key's last row), from
+    the same pass.
     """
     agg = _AGG[how]
     tagged = positioned(df, [F.col(key).asc_nulls_last(), *order])
-    pieces = tagged.groupBy("__pid", key).agg(agg(value).alias("__piece"))
-    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select("__pid", key, agg("__piece").over(earlier).alias("__carry"))
+    heads = [F.min_by(following[0], "__pos").alias("__head")] if following else []
+    pieces = tagged.groupBy("__pid", key).agg(agg(value).alias("__piece"), *heads)
+    by_piece = Window.partitionBy(key).orderBy("__pid")
+    next_head = [F.lead("__head").over(by_piece).alias("__next_head")] if following else []
+    pieces = pieces.select(
+        "__pid", key, agg("__piece").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
+        *next_head,
+    )
     t, p = tagged.alias("t"), pieces.alias("p")
     same_piece = (F.col("t.__pid") == F.col("p.__pid")) & F.col(f"t.{key}").eqNullSafe(F.col(f"p.{key}"))
-    joined = t.join(p, same_piece, "inner").select("t.*", "p.__carry")
+    joined = t.join(p, same_piece, "inner").select("t.*", "p.__carry", *(["p.__next_head"] if following else []))
     last = -1 if exclusive else 0
-    within = Window.partitionBy("__pid", key).orderBy("__pos").rowsBetween(Window.unboundedPreceding, last)
-    value_so_far = _combine(how, F.col("__carry"), agg(value).over(within))
-    return joined.withColumn(out, value_so_far).select(*df.columns, out)
+    in_piece = Window.partitionBy("__pid", key).orderBy("__pos")
+    value_so_far = _combine(how, F.col("__carry"), agg(value).over(in_piece.rowsBetween(Window.unboundedPreceding, last)))
+    outputs = [value_so_far.alias(out)]
+    if following:
+        # The last row of a piece continues in the key's next piece.
+        at_end = F.lead("__pos").over(in_piece).isNull()
+        nxt = F.when(at_end, F.col("__next_head")).otherwise(F.lead(following[0]).over(in_piece))
+        outputs.append(nxt.alias(following[1]))
+    return joined.select(*df.columns, *outputs)
 
 
 def running_sum_by_key(df: DataFrame, key: str, order: list[Column], value: str, out: str) -> DataFrame:

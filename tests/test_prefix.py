@@ -64,3 +64,22 @@ def test_exclusive_max_and_min_match_window(spark):
         got = running_by_key(df, "k", order, "v", "r", how, exclusive=True)
         want = df.withColumn("r", fn("v").over(before))
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_following_value_crosses_pieces(spark):
+    from dimsmith.operators.prefix import running_by_key
+
+    flag = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(flag)
+    spark.conf.set(flag, "false")
+    try:
+        rows = [(1, i, i * 10) for i in range(3000)] + [(2, 0, 1), (2, 1, None), (2, 2, 3), (None, 0, 4)]
+        df = spark.createDataFrame(rows, "k bigint, t int, v int")
+        got = running_by_key(df, "k", [F.col("t").asc()], "v", "r", "max", exclusive=True, following=("v", "nv"))
+        w = Window.partitionBy("k").orderBy("t")
+        want = df.withColumn("r", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+            "nv", F.lead("v").over(w)
+        )
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    finally:
+        spark.conf.set(flag, before)
