@@ -12,11 +12,11 @@ share of the feed is reduced to one row per input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import change_order, newest_first
-from dimsmith.operators.keys import positioned
+from dimsmith.operators.prefix import running_sum_by_key
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
@@ -40,25 +40,12 @@ def rank_changes(feed: DataFrame, spec: DimensionSpec = CUSTOMER, rank_col: str
     """Every feed row with its 1-based position among its key's rows, newest first.
 
     A window partitioned by key would send all rows of a hot key to one task.
-    Instead rows are range-partitioned on (key, newest-first order, row tag), which
-    splits a hot key and even a pile of identical copies over several partitions.
-    Each (partition, key) piece counts its rows; a key's pieces are few (at most
-    the number of partitions), so a window over pieces gives the rows of the key in
-    earlier partitions, and a row's rank is that count plus its place in its piece.
+    Instead the rank is a running count over (newest-first order, row tag) from
+    :func:`dimsmith.operators.prefix.running_sum_by_key`, which splits a hot key,
+    and even a pile of identical copies, over several partitions.
     """
     tag = "__tag"
-    order = [F.col(spec.key).asc_nulls_last()] + newest_first(spec) + [F.col(tag).asc()]
-    tagged = positioned(feed.withColumn(tag, F.monotonically_increasing_id()), order)
-    pieces = tagged.groupBy("__pid", spec.key).agg(
-        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n")
-    )
-    earlier = Window.partitionBy(spec.key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    t, p = tagged.alias("t"), pieces.alias("p")
-    joined = t.join(
-        p,
-        (F.col("t.__pid") == F.col("p.__pid")) & F.col(f"t.{spec.key}").eqNullSafe(F.col(f"p.{spec.key}")),
-        "inner",
-    )
-    rank = (F.col("t.__pos") - F.col("p.__start") + F.col("p.__before") + 1).cast("int")
-    return joined.select(*[F.col(f"t.{c}") for c in feed.columns], rank.alias(rank_col))
+    order = newest_first(spec) + [F.col(tag).asc()]
+    ones = feed.withColumn(tag, F.monotonically_increasing_id()).withColumn("__one", F.lit(1))
+    ranked = running_sum_by_key(ones, spec.key, order, "__one", rank_col)
+    return ranked.select(*feed.columns, F.col(rank_col).cast("int").alias(rank_col))
