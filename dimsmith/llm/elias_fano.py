@@ -5,12 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 WORD = 64
-ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _select(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Place of set bit number ``rank`` (from 0) in each word."""
-    words, rank = words.copy(), rank.copy()
+    words, rank = words.copy(), rank.astype(np.int64)
     place = np.zeros(len(words), np.int64)
     for half in (32, 16, 8, 4, 2, 1):
         low = np.bitwise_count(words & np.uint64((1 << half) - 1)).astype(np.int64)
@@ -25,63 +24,53 @@ class Monotone:
     """Distinct increasing numbers as three arrays, which may be memory-mapped.
 
     The low bytes of each number stand in ``low``.  The rest names a bucket; ``high`` has a
-    1 for each number and a 0 at the end of each bucket.  ``marks`` has the place of every
-    64th zero, from which a bucket's end is found in a few steps.
+    1 for each number and a 0 at the end of each bucket.  ``zeros`` counts the zeros before
+    each word of ``high``, which leads to a bucket's end however full the buckets are.
     """
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, marks: np.ndarray):
-        self.low, self.high, self.marks = low, high, marks
+    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray):
+        self.low, self.high, self.zeros = low, high, zeros
+        self.buckets = int(zeros[-1]) + int(np.bitwise_count(~high[-1]))
 
     @classmethod
     def of(cls, numbers: np.ndarray) -> Monotone:
         numbers = numbers.astype(np.uint64)
         span = int(numbers[-1]) // len(numbers) if len(numbers) else 0
-        width = max(0, -(-(span.bit_length() - 3) // 8))
+        width = min(7, max(0, -(-(span.bit_length() - 3) // 8)))
         low = numbers.view(np.uint8).reshape(-1, 8)[:, :width].copy()
-        bucket = (numbers >> np.uint64(8 * width)).astype(np.int64) if width < 8 else np.zeros(len(numbers), np.int64)
+        bucket = (numbers >> np.uint64(8 * width)).astype(np.int64)
         buckets = int(bucket[-1]) + 1 if len(numbers) else 1
-        ends = np.cumsum(np.bincount(bucket, minlength=buckets)) + np.arange(buckets)
         bits = np.ones((buckets + len(numbers)) // WORD * WORD + WORD, np.uint8)
-        bits[ends] = 0
-        return cls(low, np.packbits(bits, bitorder="little").view(np.uint64), ends[::WORD].astype(np.int64))
+        bits[np.cumsum(np.bincount(bucket, minlength=buckets)) + np.arange(buckets)] = 0
+        high = np.packbits(bits, bitorder="little").view(np.uint64)
+        count = np.bitwise_count(~high).astype(np.int64)
+        return cls(low, high, (np.cumsum(count) - count).astype(np.uint32 if buckets < 1 << 32 else np.uint64))
 
     def _before(self, bucket: np.ndarray) -> np.ndarray:
         """Numbers up to the end of each bucket."""
-        place = self.marks[bucket // WORD]
-        left = bucket % WORD
-        at = place // WORD
-        zeros = ~self.high[at] & (ALL << (place % WORD).astype(np.uint64))
-        while True:
-            count = np.bitwise_count(zeros).astype(np.int64)
-            further = np.flatnonzero(left >= count)
-            if not len(further):
-                return at * WORD + _select(zeros, left) - bucket
-            left[further] -= count[further]
-            at[further] += 1
-            zeros[further] = ~self.high[at[further]]
+        at = np.searchsorted(self.zeros, bucket.astype(self.zeros.dtype), side="right") - 1
+        return at * WORD + _select(~self.high[at], bucket - self.zeros[at]) - bucket
 
     def find(self, numbers: np.ndarray) -> np.ndarray:
-        """Place of each number among the coded ones, or -1."""
-        width = self.low.shape[1]
-        out = np.full(len(numbers), -1, np.int64)
-        if not len(self.low):
-            return out
+        """Place of each number among the coded ones, or -1; fastest for numbers in order."""
+        width, out = self.low.shape[1], np.full(len(numbers), -1, np.int64)
         numbers = numbers.astype(np.uint64)
         bucket = (numbers >> np.uint64(8 * width)).astype(np.int64)
-        last = int(self._last_bucket())
-        asked = np.flatnonzero((bucket >= 0) & (bucket <= last))
+        asked = np.flatnonzero(bucket < self.buckets)
         numbers, bucket = numbers[asked], bucket[asked]
-        end = self._before(bucket)
         start = np.where(bucket > 0, self._before(np.maximum(bucket - 1, 0)), 0)
+        stop = end = self._before(bucket)
         rest = numbers & np.uint64((1 << 8 * width) - 1)
-        stop = end.copy()
-        while (open_ := start < end).any():
-            middle = (start + end) // 2
-            less = open_ & (self._low(np.minimum(middle, len(self.low) - 1)) < rest)
-            start = np.where(less, middle + 1, start)
-            end = np.where(open_ & ~less, middle, end)
-        hit = start < stop
-        hit[hit] = self._low(start[hit]) == rest[hit]
+        left = np.flatnonzero(start < end)
+        while len(left):
+            middle = (start[left] + end[left]) // 2
+            less = self._low(middle) < rest[left]
+            start[left[less]] = middle[less] + 1
+            end = end.copy() if end is stop else end
+            end[left[~less]] = middle[~less]
+            left = left[start[left] < end[left]]
+        hit = np.flatnonzero(start < stop)
+        hit = hit[self._low(start[hit]) == rest[hit]]
         out[asked[hit]] = start[hit]
         return out
 
@@ -90,12 +79,3 @@ class Monotone:
         for byte in range(self.low.shape[1]):
             value |= self.low[place, byte].astype(np.uint64) << np.uint64(8 * byte)
         return value
-
-    def _last_bucket(self) -> int:
-        """The zeros of whole words, less those that only fill up the last one, name the buckets."""
-        if not hasattr(self, "_last"):
-            after = int(self.marks[-1])
-            rest = np.bitwise_count(~np.asarray(self.high[after // WORD + 1 :])).sum()
-            here = np.bitwise_count(~self.high[after // WORD] & (ALL << np.uint64(after % WORD)))
-            self._last = (len(self.marks) - 1) * WORD + int(here) + int(rest) - 1
-        return self._last

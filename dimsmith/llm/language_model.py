@@ -69,7 +69,7 @@ def save(folder: str, name: str, **arrays: np.ndarray) -> str:
     return f"{folder}/{name}"
 
 
-_OPEN: dict[str, np.ndarray] = {}
+_OPEN: dict[str, np.ndarray | Monotone] = {}
 
 
 def load(path: str, kind: str) -> np.ndarray:
@@ -80,13 +80,20 @@ def load(path: str, kind: str) -> np.ndarray:
 
         files, place = file_system(name)
         if isinstance(files, fs.LocalFileSystem):
-            _OPEN[name] = np.load(place, mmap_mode="r")
+            _OPEN[name] = np.load(place, mmap_mode="r").view(np.ndarray)
         else:
             with files.open_input_file(place) as source:
                 _OPEN[name] = np.load(source)
     return _OPEN[name]
 
 
+def coded(path: str) -> Monotone:
+    """The numbers of one part, kept open by the worker."""
+    if path not in _OPEN:
+        _OPEN[path] = Monotone(*(load(path, kind) for kind in ("low", "high", "zeros")))
+    return _OPEN[path]
+
+
 @dataclass(frozen=True)
 class Level:
     """One level of the trie in parts.  ``bounds[p]`` is the first context, or word hash, of part p."""
@@ -97,37 +104,31 @@ class Level:
     size: int
     total: int
 
-    def look_up(self, owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Place in the level of each number, or -1; ``owners`` decide the part."""
+    def look_up(self, numbers: np.ndarray, words: int = 1) -> np.ndarray:
+        """Place in the level of each number, or -1; a number's context is what ``words`` divides it to."""
         out = np.full(len(numbers), -1, np.int64)
-        for part, rows in self.by_part(owners):
-            place = Monotone(*(load(self.paths[part], k) for k in ("low", "high", "marks"))).find(numbers[rows])
-            out[rows] = np.where(place >= 0, place + self.starts[part], -1)
+        order = np.argsort(numbers)
+        numbers = numbers[order]
+        for part, rows in self._parts(numbers // np.uint64(words) if words > 1 else numbers, self.bounds):
+            place = coded(self.paths[part]).find(numbers[rows])
+            out[order[rows]] = np.where(place >= 0, place + self.starts[part], -1)
         return out
 
-    def by_part(self, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        parts = np.searchsorted(self.bounds, owners, side="right") - 1
-        order = np.argsort(parts, kind="stable")
-        edges = np.searchsorted(parts[order], np.arange(len(self.paths) + 1))
-        for part, path in enumerate(self.paths):
-            if path is not None and edges[part] < edges[part + 1]:
-                yield part, order[edges[part] : edges[part + 1]]
-
-    def values(self, kind: str, places: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
-        """Stored values at places of the level, or of its contexts where ``starts`` are their bounds."""
-        own = starts is None
-        starts = self.starts if own else starts
-        out = None
-        parts = np.searchsorted(starts, places, side="right") - 1
-        order = np.argsort(parts, kind="stable")
-        edges = np.searchsorted(parts[order], np.arange(len(self.paths) + 1))
+    def values(self, kind: str, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Stored values at ``places``, of which each part has those from its start on."""
+        out = np.zeros(len(places), np.int64)
+        order = np.argsort(places)
+        places = places[order]
+        for part, rows in self._parts(places, starts):
+            out[order[rows]] = load(self.paths[part], kind)[places[rows] - int(starts[part])]
+        return out
+
+    def _parts(self, ordered: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Parts that hold some of ``ordered``, each with the slice that it holds."""
+        edges = [*np.searchsorted(ordered, starts.astype(ordered.dtype)).tolist(), len(ordered)]
         for part, path in enumerate(self.paths):
             if path is not None and edges[part] < edges[part + 1]:
-                rows = order[edges[part] : edges[part + 1]]
-                found = load(path, kind)[(places[rows] - starts[part]).astype(np.int64)]
-                out = np.zeros(len(places), found.dtype) if out is None else out
-                out[rows] = found
-        return np.zeros(len(places)) if out is None else out
+                yield part, slice(edges[part], edges[part + 1])
 
 
 def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -214,9 +215,9 @@ def write_level(blocks: DataFrame, folder: str, bounds: np.ndarray, contexts: in
             share = (counts - DISCOUNT) / sums[context]
             rest = 1 - np.bincount(context, share, after - first)
             values = {"share": stored(share), "rest": stored(np.clip(rest, 1e-8, 1))}
-        coded = Monotone.of(numbers)
-        path = save(folder, f"part-{part}", low=coded.low, high=coded.high, marks=coded.marks, **values)
-        return pd.DataFrame({"part": [part], "path": [path], "entries": [len(numbers)], "total": [total]})
+        entries, numbers = len(numbers), Monotone.of(numbers)
+        path = save(folder, f"part-{part}", low=numbers.low, high=numbers.high, zeros=numbers.zeros, **values)
+        return pd.DataFrame({"part": [part], "path": [path], "entries": [entries], "total": [total]})
 
     files = {r["part"]: r for r in written(blocks.groupBy("part").applyInPandas(write, FILES), "level").collect()}
     sizes = [files[p]["entries"] if p in files else 0 for p in range(len(bounds))]
@@ -247,7 +248,7 @@ class Trie:
             usable = np.flatnonzero((context >= 0) & (ids >= 0) & (room >= order - 1))
             level, here = self.levels[order - 1], np.full(len(ids), -1, np.int64)
             number = context[usable].astype(np.uint64) * np.uint64(self.levels[0].size) + ids[usable].astype(np.uint64)
-            here[usable] = level.look_up(context[usable], number)
+            here[usable] = level.look_up(number, self.levels[0].size)
             out.append(here)
         return out
 
@@ -265,7 +266,7 @@ class Trie:
         words = self.levels[0]
         known = np.flatnonzero(ids >= 0)
         counts = np.zeros(len(ids))
-        counts[known] = words.values("count", ids[known])
+        counts[known] = words.values("count", ids[known], words.starts)
         alone = (counts + ADDED) / (words.total + ADDED * (words.size + 1))
         probability = alone.copy()
         places = self.places(ids, lengths, len(self.levels))
@@ -275,7 +276,7 @@ class Trie:
             at = np.flatnonzero((context >= 0) & (room >= order - 1))
             rest = restored(level.values("rest", context[at], level.bounds))
             share, found = np.zeros(len(at)), places[order - 1][at] >= 0
-            share[found] = restored(level.values("share", places[order - 1][at[found]]))
+            share[found] = restored(level.values("share", places[order - 1][at[found]], level.starts))
             probability[at] = share + rest * probability[at]
         return np.log10(alone), np.log10(probability)
 
@@ -302,8 +303,9 @@ def build_trie(docs: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_groups(batches):
             hashes, lengths = token_hashes([r[2] for r in rows])
-            ids = trie.levels[0].look_up(hashes, hashes)
-            ids = np.where(ids < 0, UNKNOWN, ids).astype(np.uint32)
+            codes, distinct = pd.factorize(hashes)
+            ids = trie.levels[0].look_up(distinct)
+            ids = np.where(ids < 0, UNKNOWN, ids).astype(np.uint32)[codes]
             texts = [t.tobytes() for t in np.split(ids, np.cumsum(lengths)[:-1])]
             columns = [[r[0] for r in rows], [r[1] for r in rows], texts]
             yield pa.record_batch(
