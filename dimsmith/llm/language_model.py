@@ -55,8 +55,8 @@ def stored(shares: np.ndarray) -> np.ndarray:
         return np.minimum(np.round(-np.log10(shares) * STEPS), 65_535).astype(np.uint16)
 
 
-def restored(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps == 65_535, 0.0, 10.0 ** (steps.astype(np.float64) / -STEPS))
+#: The share that each stored step stands for.
+SHARES = np.append(10.0 ** (np.arange(65_535) / -STEPS), 0.0)
 
 
 def save(folder: str, name: str, **arrays: np.ndarray) -> str:
@@ -104,25 +104,43 @@ class Level:
     size: int
     total: int
 
-    def look_up(self, numbers: np.ndarray, words: int = 1) -> np.ndarray:
-        """Place in the level of each number, or -1; a number's context is what ``words`` divides it to."""
+    def look_up(self, numbers: np.ndarray) -> np.ndarray:
+        """Place in the level of each number, or -1."""
         out = np.full(len(numbers), -1, np.int64)
         order = np.argsort(numbers)
         numbers = numbers[order]
-        for part, rows in self._parts(numbers // np.uint64(words) if words > 1 else numbers, self.bounds):
+        for part, rows in self._parts(numbers, self.bounds):
             place = coded(self.paths[part]).find(numbers[rows])
             out[order[rows]] = np.where(place >= 0, place + self.starts[part], -1)
         return out
 
-    def values(self, kind: str, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Stored values at ``places``, of which each part has those from its start on."""
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        """How often the entries at ``places`` were counted."""
         out = np.zeros(len(places), np.int64)
         order = np.argsort(places)
         places = places[order]
-        for part, rows in self._parts(places, starts):
-            out[order[rows]] = load(self.paths[part], kind)[places[rows] - int(starts[part])]
+        for part, rows in self._parts(places, self.starts):
+            out[order[rows]] = load(self.paths[part], "count")[places[rows] - int(self.starts[part])]
         return out
 
+    def follow(self, contexts: np.ndarray, words: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For words after contexts: place or -1, stored share, and what the context leaves to shorter ones.
+
+        A level has the successors of a context, and its remainder, in the same part.
+        """
+        numbers = contexts.astype(np.uint64) * np.uint64(stride) + words.astype(np.uint64)
+        order = np.argsort(numbers)
+        numbers, contexts = numbers[order], contexts[order]
+        places, shares, rests = np.full(len(order), -1, np.int64), np.zeros(len(order)), np.ones(len(order))
+        for part, rows in self._parts(contexts, self.bounds):
+            path, at = self.paths[part], order[rows]
+            place = coded(path).find(numbers[rows])
+            found = np.flatnonzero(place >= 0)
+            places[at[found]] = place[found] + self.starts[part]
+            shares[at[found]] = SHARES[load(path, "share")[place[found]]]
+            rests[at] = SHARES[load(path, "rest")[contexts[rows] - int(self.bounds[part])]]
+        return places, shares, rests
+
     def _parts(self, ordered: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Parts that hold some of ``ordered``, each with the slice that it holds."""
         edges = [*np.searchsorted(ordered, starts.astype(ordered.dtype)).tolist(), len(ordered)]
@@ -164,19 +182,18 @@ def summed(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def counted(groups: Iterator[tuple[np.ndarray, np.ndarray]], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def counted(groups: Iterator[np.ndarray], bounds: np.ndarray, stride: int = 1) -> Iterator[pa.RecordBatch]:
     """Counts numbers as they come; yields blocks for the parts that their owners belong to.
 
-    ``groups`` has pairs of numbers and owners, both increasing together.
+    ``stride`` divides a number to its owner.
     """
 
-    def blocks(numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(numbers, kind="stable")
-        numbers, owners = numbers[order], owners[order]
+    def blocks(numbers: np.ndarray) -> pa.RecordBatch:
+        numbers = np.sort(numbers)
         first = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]]))
         counts = np.diff(first, append=len(numbers)).astype(np.uint32)
         numbers = numbers[first]
-        edges = np.append(np.searchsorted(owners[first], bounds), len(numbers))
+        edges = np.append(np.searchsorted(numbers, bounds.astype(np.uint64) * np.uint64(stride)), len(numbers))
         parts = [p for p in range(len(bounds)) if edges[p] < edges[p + 1]]
         cut = [slice(edges[p], edges[p + 1]) for p in parts]
         columns = [parts, [numbers[c].tobytes() for c in cut], [counts[c].tobytes() for c in cut]]
@@ -188,15 +205,15 @@ def counted(groups: Iterator[tuple[np.ndarray, np.ndarray]], bounds: np.ndarray)
     held, size = [], 0
     for group in groups:
         held.append(group)
-        size += len(group[0])
+        size += len(group)
         if size >= GROUP_ENTRIES:
-            yield blocks(*map(np.concatenate, zip(*held, strict=True)))
+            yield blocks(np.concatenate(held))
             held, size = [], 0
     if size:
-        yield blocks(*map(np.concatenate, zip(*held, strict=True)))
+        yield blocks(np.concatenate(held))
 
 
-def write_level(blocks: DataFrame, folder: str, bounds: np.ndarray, contexts: int | None, words: int) -> Level:
+def write_level(blocks: DataFrame, folder: str, bounds: np.ndarray, contexts: int | None, stride: int) -> Level:
     """Adds up the blocks of each part and writes it; ``contexts`` is None for the level of words."""
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
@@ -208,7 +225,7 @@ def write_level(blocks: DataFrame, folder: str, bounds: np.ndarray, contexts: in
         if contexts is not None:
             first = int(bounds[part])
             after = int(bounds[part + 1]) if part + 1 < len(bounds) else contexts
-            context = (numbers // np.uint64(words)).astype(np.int64) - first
+            context = (numbers // np.uint64(stride)).astype(np.int64) - first
             sums = np.bincount(context, counts, after - first)
             kept = counts >= LEAST_COUNT
             numbers, context, counts = numbers[kept], context[kept], counts[kept]
@@ -236,48 +253,48 @@ class Trie:
 
     levels: list[Level]
 
-    def places(self, ids: np.ndarray, lengths: np.ndarray, orders: int) -> list[np.ndarray]:
-        """For each order, the place of the n-gram that ends at each token, or -1.
+    @property
+    def stride(self) -> int:
+        """Words that may follow a context, one number for all unknown ones included."""
+        return self.levels[0].size + 1
 
-        The places of one order are the contexts of the next, so each order takes one search.
+    def contexts(self, places: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens that follow a known context of ``order`` - 1 tokens, and these contexts.
+
+        ``places`` are those of the n-grams, one token shorter, that end at each token.
         """
-        room = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        out = [ids]
-        for order in range(2, orders + 1):
-            context = np.concatenate([[-1], out[-1][:-1]])
-            usable = np.flatnonzero((context >= 0) & (ids >= 0) & (room >= order - 1))
-            level, here = self.levels[order - 1], np.full(len(ids), -1, np.int64)
-            number = context[usable].astype(np.uint64) * np.uint64(self.levels[0].size) + ids[usable].astype(np.uint64)
-            here[usable] = level.look_up(number, self.levels[0].size)
-            out.append(here)
-        return out
+        within = np.arange(len(places)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = np.flatnonzero((places[:-1] >= 0) & (within[1:] >= order - 1)) + 1
+        return at, places[at - 1]
 
-    def extensions(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Entries of the next level in a text, as numbers, with their contexts."""
-        order = len(self.levels) + 1
-        room = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        context = np.concatenate([[-1], self.places(ids, lengths, order - 1)[-1][:-1]])
-        at = np.flatnonzero((context >= 0) & (ids >= 0) & (room >= order - 1))
-        numbers = context[at].astype(np.uint64) * np.uint64(self.levels[0].size) + ids[at].astype(np.uint64)
-        return numbers, context[at]
+    def walk(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Level by level: the tokens reached, their shares and remainders, and all places."""
+        words, places = np.where(ids < 0, self.stride - 1, ids), ids
+        for order, level in enumerate(self.levels[1:], 2):
+            at, contexts = self.contexts(places, lengths, order)
+            places = np.full(len(ids), -1, np.int64)
+            places[at], shares, rests = level.follow(contexts, words[at], self.stride)
+            yield at, shares, rests, places
+
+    def extensions(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Entries that a further level would have for these texts, as numbers."""
+        places = ids
+        for *_, places in self.walk(ids, lengths):
+            pass
+        at, contexts = self.contexts(places, lengths, len(self.levels) + 1)
+        at, contexts = at[ids[at] >= 0], contexts[ids[at] >= 0]
+        return contexts.astype(np.uint64) * np.uint64(self.stride) + ids[at].astype(np.uint64)
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Base-10 logarithms of each token's probability, by words alone and by the whole model."""
         words = self.levels[0]
         known = np.flatnonzero(ids >= 0)
         counts = np.zeros(len(ids))
-        counts[known] = words.values("count", ids[known], words.starts)
+        counts[known] = words.counts(ids[known])
         alone = (counts + ADDED) / (words.total + ADDED * (words.size + 1))
         probability = alone.copy()
-        places = self.places(ids, lengths, len(self.levels))
-        room = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        for order, level in enumerate(self.levels[1:], 2):
-            context = np.concatenate([[-1], places[order - 2][:-1]])
-            at = np.flatnonzero((context >= 0) & (room >= order - 1))
-            rest = restored(level.values("rest", context[at], level.bounds))
-            share, found = np.zeros(len(at)), places[order - 1][at] >= 0
-            share[found] = restored(level.values("share", places[order - 1][at[found]], level.starts))
-            probability[at] = share + rest * probability[at]
+        for at, shares, rests, _ in self.walk(ids, lengths):
+            probability[at] = shares + rests * probability[at]
         return np.log10(alone), np.log10(probability)
 
 
@@ -295,7 +312,7 @@ def build_trie(docs: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame]:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = (token_hashes([r[0] for r in rows])[0] for rows in text_groups(batches))
-        return counted(((h, h) for h in hashes), hash_bounds)
+        return counted(hashes, hash_bounds)
 
     blocks = docs.filter("learn").select("text").mapInArrow(count_words, BLOCKS)
     trie = Trie([write_level(blocks, folder, hash_bounds, None, 0)])
@@ -319,10 +336,10 @@ def build_trie(docs: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame]:
         bounds = even_bounds(contexts, parts)
 
         def count_entries(batches: Iterator[pa.RecordBatch], trie=trie, bounds=bounds) -> Iterator[pa.RecordBatch]:
-            return counted((trie.extensions(ids, lengths) for _, ids, lengths in id_groups(batches)), bounds)
+            return counted((trie.extensions(i, n) for _, i, n in id_groups(batches)), bounds, trie.stride)
 
         blocks = coded.filter("learn").select("key", "ids").mapInArrow(count_entries, BLOCKS)
-        trie = Trie([*trie.levels, write_level(blocks, folder, bounds, contexts, trie.levels[0].size)])
+        trie = Trie([*trie.levels, write_level(blocks, folder, bounds, contexts, trie.stride)])
     return trie, coded
 
 
