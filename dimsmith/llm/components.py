@@ -23,11 +23,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = written(
         links.filter(F.col(a) != F.col(b)).select(*pairs(F.col(a), F.col(b))).distinct(), "links"
     )
-    state = None
-    while True:
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges
+    while _tangled(edges):
         both = edges.union(edges.select("root", "node")).toDF("node", "next")
         least = both.groupBy("node").agg(F.min("next").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.join(least, "node").filter("next > node").select(F.col("next").alias("node"), F.col("low").alias("root"))
@@ -40,3 +36,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             small.select(F.col("e.node").alias("node"), F.col("e.low").alias("root")).filter("node != root").distinct(),
             "links",
         )
+    return edges
+
+
+def _tangled(edges: DataFrame) -> bool:
+    """Whether some node has several roots or is a root itself."""
+    ends = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("node").alias("id"), F.lit(1).alias("roots"), F.lit(0).alias("is_root")),
+                F.struct(F.col("root").alias("id"), F.lit(0).alias("roots"), F.lit(1).alias("is_root")),
+            )
+        ).alias("end")
+    ).select("end.*")
+    each = ends.groupBy("id").agg(F.sum("roots").alias("roots"), F.max("is_root").alias("is_root"))
+    return bool(each.filter("roots > 1 OR (roots = 1 AND is_root = 1)").select("id").head(1))

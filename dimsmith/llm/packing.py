@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,39 +26,63 @@ CAPACITY = 2048
 #: Ends of documents shorter than this are not cut further.
 SMALLEST_CUT = 64
 END_ID = 1
-#: Words whose ids a worker remembers; a full memory starts anew.
-KNOWN_WORDS = 600_000
+#: Words whose ids a worker remembers.
+KNOWN_WORDS = 1_500_000
 TOKEN_BYTES = 4
 #: Characters that only one of ``str.split`` and the tokenizer takes for white space.
 UNSURE_SPACE = re.compile("[\x1c-\x1f]")
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds(dict):
-    """Ids of single words as little-endian 32-bit numbers, encoded when first met."""
+class WordIds:
+    """Ids of single words as little-endian 32-bit numbers, for a vocabulary that ends at white space.
+
+    New words of a text are encoded together, with a word of a single id between them; that
+    costs half as much as one call for each.
+    """
+
+    BETWEEN = "€"
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(TOKEN_BYTES, "little") for i in ids)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(word)
-        return ids
+        between = self.encode(self.BETWEEN)
+        self.between = between[0] if len(between) == 1 else None
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Adds words that are not known yet; a full memory starts anew."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = words
+        alone = [w for w in new if self.between is None or self.BETWEEN in w]
+        self.known.update((w, self.encode(w).tobytes()) for w in alone)
+        together = list(new.difference(alone))
+        if not together:
+            return
+        ids = self.encode(f" {self.BETWEEN} ".join(together))
+        ends = [*(np.flatnonzero(ids == self.between) * TOKEN_BYTES).tolist(), len(ids) * TOKEN_BYTES]
+        data, start = ids.tobytes(), 0
+        for word, end in zip(together, ends, strict=True):
+            self.known[word] = data[start:end]
+            start = end + TOKEN_BYTES
 
     def of_text(self, text: str) -> bytes:
-        """Ids of a whole text; the vocabulary must not join words across white space."""
+        """Ids of a whole text."""
         if UNSURE_SPACE.search(text):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+            return self.encode(text).tobytes()
+        words = text.split()
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn(set(words))
+            return b"".join(map(self.known.__getitem__, words))
 
 
 _WORD_IDS: dict[str, WordIds] = {}
