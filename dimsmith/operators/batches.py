@@ -43,7 +43,7 @@ def stage_per_batch(feed: DataFrame, order: DataFrame, batch_col: str, spec: Dim
     ranked = change_order(spec)
     rest = [c for c in spec.stage_columns if c != spec.key and c not in ranked]
     newest = F.max(F.struct(*[F.col(c) for c in ranked + rest])).alias("__newest")
-    listed = feed.join(F.broadcast(order.select(batch_col, STEP)), batch_col, "inner")
+    listed = feed.join(order.select(batch_col, STEP), batch_col, "inner")
     reduced = listed.groupBy(spec.key, STEP).agg(newest)
     return reduced.select(
         spec.key, STEP, *[F.col(f"__newest.{c}").alias(c) for c in spec.stage_columns if c != spec.key]

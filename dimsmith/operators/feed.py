@@ -6,7 +6,7 @@ against the small register of landed files; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import is_op
@@ -51,6 +51,13 @@ def previous_landing(files: DataFrame) -> DataFrame:
     return files.join(prev, "landed_at", "inner")
 
 
+def _microseconds(interval: Column) -> Column:
+    """Length of a day-time interval; unlike ``timestampdiff`` it knows no time zone."""
+    hours = F.extract(F.lit("DAY"), interval) * 24 + F.extract(F.lit("HOUR"), interval)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), interval)
+    return (minutes.cast("bigint") * 60_000_000 + F.extract(F.lit("SECOND"), interval) * 1_000_000).cast("bigint")
+
+
 def late_changes(feed: DataFrame, files: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Rows whose event time precedes the landing of a file that landed before theirs.
 
@@ -69,7 +76,7 @@ def late_changes(feed: DataFrame, files: DataFrame, spec: DimensionSpec = CUSTOM
         spec.event_time,
         spec.source_file,
         "landed_at",
-        F.expr(f"timestampdiff(MICROSECOND, {spec.event_time}, landed_at)").cast("bigint").alias("lateness_us"),
+        _microseconds(F.col("landed_at") - F.col(spec.event_time)).alias("lateness_us"),
     )
 
 

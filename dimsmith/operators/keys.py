@@ -1,13 +1,11 @@
 """Surrogate ids and key validation.
 
-``assign_ids`` numbers rows densely in a given order.  Large inputs are not moved
-to one partition: rows are range-partitioned on the order (so a hot key is split
+``assign_ids`` numbers rows densely in a given order.  They are not moved to one
+partition: rows are range-partitioned on the order (so a hot key is split
 over several tasks), checkpointed so that partition contents are fixed, and each
 row's id is the start plus the row count of earlier partitions plus its position
 in its own partition.  The per-partition counts form a table with one row per
-partition, which is what gets broadcast.  Inputs whose counted size is within a
-fixed bound are numbered by one ordered window instead, which saves the
-checkpoint.
+partition, which is what gets broadcast.
 """
 
 from __future__ import annotations
@@ -52,30 +50,18 @@ def partition_offsets(tagged: DataFrame) -> DataFrame:
     return sizes.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
 
 
-# Up to this many rows are numbered by one window task; more go through the
-# range-partitioned path.  A few million narrow rows fit one task comfortably.
-SINGLE_TASK_ROWS = 2_000_000
-
-
 def assign_ids(
     df: DataFrame,
     order: list[Column],
     start: int,
     id_col: str = "surrogate_id",
-    row_count: int | None = None,
 ) -> DataFrame:
     """Give each row the id ``start``, ``start + 1``, ... in ``order``.
 
     ``order`` should be a total order on the rows (ties get distinct ids in an
-    unspecified order).  When the frame has at most :data:`SINGLE_TASK_ROWS` rows
-    (counted unless ``row_count`` is given) a single ordered window numbers them;
-    beyond that the rows are range-partitioned and checkpointed, and each id is the
-    start plus the rows of earlier partitions plus the position in its partition.
+    unspecified order).  The rows are range-partitioned and checkpointed, and each id
+    is the start plus the rows of earlier partitions plus the position in its partition.
     """
-    n = df.count() if row_count is None else row_count
-    if n <= SINGLE_TASK_ROWS:
-        w = Window.orderBy(*order)
-        return df.withColumn(id_col, (F.lit(start) - 1 + F.row_number().over(w)).cast("bigint"))
     tagged = positioned(df, order)
     numbered = tagged.join(F.broadcast(partition_offsets(tagged)), _PID, "inner")
     return numbered.withColumn(
@@ -89,16 +75,6 @@ def largest_id(existing: DataFrame, id_col: str = "surrogate_id") -> int:
     return int(top) if top is not None else 0
 
 
-def assign_ids_after(
-    df: DataFrame,
-    order: list[Column],
-    existing: DataFrame,
-    id_col: str = "surrogate_id",
-) -> DataFrame:
-    """Number ``df`` in ``order`` from one more than the largest ``id_col`` of ``existing``."""
-    return assign_ids(df, order, largest_id(existing, id_col) + 1, id_col)
-
-
 def key_violations(df: DataFrame, key: str, count_col: str = "n_rows") -> DataFrame:
     """Keys that are NULL or occur on more than one row, with their row count.
 

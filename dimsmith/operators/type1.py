@@ -79,29 +79,6 @@ def _merge(target: DataFrame, changes: DataFrame, spec: DimensionSpec, apply_del
     return j.filter(keep).select(*out)
 
 
-def _merge_small(target: DataFrame, changes: DataFrame, spec: DimensionSpec, apply_deletes: bool) -> DataFrame:
-    """The same merge for a stage small enough to broadcast: the target is streamed
-    through a broadcast join and never shuffled.  Inserts are the staged rows whose
-    key the target lacks; the matched keys are a subset of the stage, so they are
-    broadcast as well."""
-    s_cols = [spec.key, *spec.attributes, spec.op, spec.created_at, spec.updated_at]
-    small = F.broadcast(changes.select(*s_cols, F.lit(True).alias("__s")))
-    t = target.select(*spec.type1_columns).alias("t")
-    j = t.join(small.alias("s"), F.col(f"t.{spec.key}") == F.col(f"s.{spec.key}"), "left")
-    has_s = F.col("s.__s").isNotNull()
-    keep = ~is_op(spec.delete_code, spec, "s") if apply_deletes else F.lit(True)
-    kept = j.filter(keep).select(
-        F.col(f"t.{spec.key}").alias(spec.key),
-        *[F.when(has_s, F.col(f"s.{a}")).otherwise(F.col(f"t.{a}")).alias(a) for a in spec.attributes],
-        F.col(f"t.{spec.created_at}").alias(spec.created_at),
-        F.when(has_s, F.col(f"s.{spec.updated_at}")).otherwise(F.col(f"t.{spec.updated_at}")).alias(spec.updated_at),
-    )
-    staged_keys = F.broadcast(changes.select(spec.key))
-    matched = F.broadcast(target.select(spec.key).join(staged_keys, spec.key, "left_semi"))
-    inserts = upserts(changes, spec).join(matched, spec.key, "left_anti").select(*spec.type1_columns)
-    return kept.unionByName(inserts)
-
-
 def upsert(target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER, check: bool = True) -> DataFrame:
     """Merge staged inserts and updates: matched rows take the staged attributes and
     ``updated_at`` (NULLs included) and keep ``created_at``; unmatched rows are inserted.
@@ -123,17 +100,13 @@ def apply(
     stage: DataFrame,
     spec: DimensionSpec = CUSTOMER,
     check: bool = True,
-    broadcast_stage: bool = False,
 ) -> DataFrame:
     """Apply one stage to a Type 1 table: delete, overwrite and insert.
 
     ``stage`` must hold at most one row per key (use :func:`stage_changes`).  Any
     op other than exactly ``I``, ``U`` or ``D`` changes nothing.  Raises
-    :class:`KeyViolation` if a staged insert or update has no key.  Set
-    ``broadcast_stage`` only when the stage's size has been checked to be small:
-    the target is then streamed past a broadcast of the stage instead of shuffled.
+    :class:`KeyViolation` if a staged insert or update has no key.
     """
     if check:
         require_no_null_key_upsert(stage, spec)
-    merge = _merge_small if broadcast_stage else _merge
-    return merge(target, actionable(stage, spec), spec, apply_deletes=True)
+    return _merge(target, actionable(stage, spec), spec, apply_deletes=True)

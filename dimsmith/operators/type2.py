@@ -121,15 +121,14 @@ def anti_join_current(target: DataFrame, stage: DataFrame, spec: DimensionSpec =
 # ---- the four steps -----------------------------------------------------------
 
 def _close(
-    target: DataFrame, stage: DataFrame, spec: DimensionSpec, close_when, broadcast_stage: bool = False
+    target: DataFrame, stage: DataFrame, spec: DimensionSpec, close_when
 ) -> DataFrame:
     """Every row of ``target``; open versions meeting ``close_when`` are closed."""
     t = current(target, spec).alias("t")
     s = stage.filter(is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)).select(
         spec.key, *spec.attributes, spec.op, spec.event_time
     )
-    s = (F.broadcast(s) if broadcast_stage else s).alias("s")
-    j = t.join(s, F.col(f"t.{spec.key}") == F.col(f"s.{spec.key}"), "left")
+    j = t.join(s.alias("s"), F.col(f"t.{spec.key}") == F.col(f"s.{spec.key}"), "left")
     shut = F.coalesce(close_when(spec), F.lit(False))
     ts = F.col(f"s.{spec.event_time}")
     cols = []
@@ -173,23 +172,18 @@ def _null_safe_columns(df: DataFrame, spec: DimensionSpec) -> list[Column]:
 
 
 def updates_without_equal_version(
-    target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER, broadcast_stage: bool = False
+    target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER
 ) -> DataFrame:
     """Staged updates whose key has no open version with equal attributes.
 
-    Large stages: an anti join against the distinct (key, attributes) of open
-    versions, combined map-side.  Small stages: the open versions are streamed past
-    a broadcast of the updates to find the keys that have an equal version (a
-    subset of the stage), and the updates are anti-joined with those.
+    An anti join against the distinct (key, attributes) of open versions, combined
+    map-side.
     """
     updates = stage.filter(is_op(spec.update_code, spec))
     tagged = updates.select("*", *_null_safe_columns(updates, spec)[1:])
     open_versions = current(target, spec)
     probe = open_versions.select(*_null_safe_columns(open_versions, spec))
     keys = probe.columns
-    if broadcast_stage:
-        equal_keys = probe.join(F.broadcast(tagged.select(*keys)), keys, "left_semi").select(spec.key)
-        return updates.join(F.broadcast(equal_keys.distinct()), spec.key, "left_anti").select(*stage.columns)
     return tagged.join(probe.distinct(), keys, "left_anti").select(*stage.columns)
 
 
@@ -198,16 +192,12 @@ def opened_versions(
     stage: DataFrame,
     spec: DimensionSpec = CUSTOMER,
     start_id: int | None = None,
-    row_count: int | None = None,
-    broadcast_stage: bool = False,
 ) -> DataFrame:
     """The versions one apply opens, with ``op`` ('U' or 'I') and their new ids.
 
     Ids start at ``start_id``, by default one more than the target's largest.
-    ``row_count`` is the number of opened versions, or an upper bound of it, when
-    already known.
     """
-    u = _versions_from_changes(updates_without_equal_version(target, stage, spec, broadcast_stage), spec)
+    u = _versions_from_changes(updates_without_equal_version(target, stage, spec), spec)
     i = _versions_from_changes(stage.filter(is_op(spec.insert_code, spec)), spec)
     new = u.withColumn("__grp", F.lit(0)).withColumn(spec.op, F.lit(spec.update_code)).unionByName(
         i.withColumn("__grp", F.lit(1)).withColumn(spec.op, F.lit(spec.insert_code))
@@ -215,7 +205,7 @@ def opened_versions(
     if start_id is None:
         start_id = largest_id(target, spec.surrogate_id) + 1
     order = [F.col("__grp").asc(), F.col(spec.key).asc_nulls_last()]
-    return assign_ids(new, order, start_id, spec.surrogate_id, row_count).drop("__grp")
+    return assign_ids(new, order, start_id, spec.surrogate_id).drop("__grp")
 
 
 def open_updated(target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
@@ -242,21 +232,14 @@ def apply(
     stage: DataFrame,
     spec: DimensionSpec = CUSTOMER,
     start_id: int | None = None,
-    stage_rows: int | None = None,
-    broadcast_stage: bool = False,
 ) -> DataFrame:
-    """Apply one stage (one row per key) to a Type 2 table; returns the whole new table.
-
-    ``stage_rows`` (the stage's row count, if known) bounds the number of opened
-    versions.  Set ``broadcast_stage`` only when the stage's size has been checked
-    to be small: the target is then streamed past a broadcast of the stage.
-    """
-    opened = opened_versions(target, stage, spec, start_id, stage_rows, broadcast_stage)
-    return closed_or_kept(target, stage, spec, broadcast_stage).unionByName(opened.select(*spec.type2_columns))
+    """Apply one stage (one row per key) to a Type 2 table; returns the whole new table."""
+    opened = opened_versions(target, stage, spec, start_id)
+    return closed_or_kept(target, stage, spec).unionByName(opened.select(*spec.type2_columns))
 
 
 def closed_or_kept(
-    target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER, broadcast_stage: bool = False
+    target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER
 ) -> DataFrame:
     """Every existing row after one apply's closes (changed by ``U`` or deleted by ``D``)."""
-    return _close(target, stage, spec, _changed_or_deleted, broadcast_stage)
+    return _close(target, stage, spec, _changed_or_deleted)

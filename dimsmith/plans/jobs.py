@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators import batches, type1, type2
 from dimsmith.operators.changes import stage_changes
-from dimsmith.operators.keys import KeyViolation, largest_id, require_unique_keys
+from dimsmith.operators.keys import largest_id, require_unique_keys
 from dimsmith.sources.store import DimensionStore
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
@@ -42,42 +42,24 @@ def initialize(store: DimensionStore, snapshot: DataFrame, spec: DimensionSpec =
     return InitCounts(snapshot.count(), n1, n2)
 
 
-# A stage with at most this many rows is broadcast to the executors and the
-# dimension is streamed past it, unshuffled.  Larger stages take shuffle joins.
-BROADCAST_STAGE_ROWS = 200_000
-
-
 def _staged(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
     # The stage feeds several joins and a numbering step; keep it rather than
     # aggregating the feed again for each.
     return stage_changes(feed, spec).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _stage_stats(stage: DataFrame, spec: DimensionSpec) -> tuple[int, int]:
-    """Staged rows, and staged inserts or updates without a key, in one pass."""
-    upsert = F.col(spec.op).isin(spec.insert_code, spec.update_code)
-    row = stage.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(spec.key).isNull() & F.coalesce(upsert, F.lit(False))).alias("bad"),
-    ).first()
-    return int(row["n"]), int(row["bad"])
-
-
 def run_type1(
     store: DimensionStore, feed: DataFrame, spec: DimensionSpec = CUSTOMER, files: list[str] | None = None
 ) -> DataFrame:
     """Stage ``feed`` and apply it once to the committed Type 1 table.
 
     A staged insert or update without a key fails the run before anything is
-    written.  Returns the newly committed table.
+    written.  A store without a table counts as an empty dimension.  Returns the
+    newly committed table.
     """
     stage = _staged(feed, spec)
     try:
-        n, bad = _stage_stats(stage, spec)
-        if bad:
-            raise KeyViolation(f"a staged insert or update has a NULL {spec.key}")
-        small = n <= BROADCAST_STAGE_ROWS
-        new = type1.apply(store.read("type1"), stage, spec, check=False, broadcast_stage=small)
+        new = type1.apply(store.read_or_empty("type1"), stage, spec)
         rel = store.write_version("type1", new)
         store.record("type1", type1=rel, files=files)
     finally:
@@ -95,11 +77,10 @@ def run_type2(
     """
     stage = _staged(feed, spec)
     try:
-        n, _ = _stage_stats(stage, spec)
-        target = store.read("type2")
+        target = store.read_or_empty("type2")
         prev = store.latest()
         start = prev.next_id if prev and prev.next_id else largest_id(target, spec.surrogate_id) + 1
-        new = type2.apply(target, stage, spec, start, stage_rows=n, broadcast_stage=n <= BROADCAST_STAGE_ROWS)
+        new = type2.apply(target, stage, spec, start)
         seen = Observation("type2_write")
         rel = store.write_version("type2", new.observe(seen, F.max(spec.surrogate_id).alias("top")))
         top = seen.get.get("top")
@@ -138,7 +119,7 @@ def apply_by_file(
     order = order.select(spec.source_file, batches.STEP).persist()
     staged = batches.stage_per_batch(feed, order, spec.source_file, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = store.read(kind)
+        target = store.read_or_empty(kind)
         if kind == "type1":
             stop = batches.first_key_error(staged, spec)
             if stop is not None:
@@ -164,4 +145,4 @@ def apply_by_file(
     finally:
         staged.unpersist()
         order.unpersist()
-    return store.read(kind)
+    return store.read_or_empty(kind)

@@ -2,8 +2,8 @@
 
 A store is a folder::
 
-    <root>/type1/<seq>/       Parquet, one folder per written version
-    <root>/type2/<seq>/
+    <root>/type1/<seq>-<attempt>/   Parquet, one folder per written version
+    <root>/type2/<seq>-<attempt>/
     <root>/_commits/<seq>.json
 
 Each run writes its tables to new version folders and only then writes the next
@@ -20,6 +20,7 @@ store works on any file system the cluster reads (HDFS, object stores, local).
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +51,12 @@ class HadoopFS:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))
 
     def write_text(self, p: str, text: str) -> None:
-        """Write a small file under a hidden name, then rename it into place."""
-        final = self._path(p)
-        tmp = self._path(p + ".tmp")
-        out = self._fs.create(tmp, True)
+        """Write a small new file; raises if it exists, so of two writers only one succeeds."""
+        out = self._fs.create(self._path(p), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not self._fs.rename(tmp, final):
-            raise OSError(f"could not commit {p}")
 
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
@@ -102,10 +99,15 @@ class DimensionStore:
 
     # ---- log ---------------------------------------------------------------
     def commits(self) -> list[Commit]:
+        """Committed states in order.  A record cut short by a crash counts as not committed."""
         if self._log is None:
-            names = [n for n in self.fs.list_names(f"{self.root}/_commits") if n.endswith(".json")]
-            self._log = [Commit(**json.loads(self.fs.read_text(f"{self.root}/_commits/{n}"))) for n in names]
-            self._log.sort(key=lambda c: c.seq)
+            self._log, self._last_seq = [], 0
+            for name in self.fs.list_names(f"{self.root}/_commits"):
+                if name.endswith(".json"):
+                    self._last_seq = int(name.removesuffix(".json"))
+                    text = self.fs.read_text(f"{self.root}/_commits/{name}")
+                    if text.endswith("}"):
+                        self._log.append(Commit(**json.loads(text)))
         return self._log
 
     def latest(self) -> Commit | None:
@@ -124,16 +126,20 @@ class DimensionStore:
     def _commit(self, commit: Commit) -> Commit:
         self.fs.write_text(f"{self.root}/_commits/{commit.seq:08d}.json", commit.to_json())
         self.commits().append(commit)
+        self._last_seq = commit.seq
         return commit
 
     # ---- tables ------------------------------------------------------------
     def next_seq(self) -> int:
-        prev = self.latest()
-        return (prev.seq + 1) if prev else 1
+        self.commits()
+        return self._last_seq + 1
 
     def write_version(self, kind: str, df: DataFrame) -> str:
-        """Write ``df`` as the next, not yet committed, version of ``kind``."""
-        rel = f"{kind}/{self.next_seq():08d}"
+        """Write ``df`` as a not yet committed version of ``kind``.
+
+        Each attempt has a folder of its own, so what a failed run left is never in the way.
+        """
+        rel = f"{kind}/{self.next_seq():08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
         return rel
 
@@ -149,6 +155,14 @@ class DimensionStore:
         schema = self.spec.type1_schema if kind == "type1" else self.spec.type2_schema
         return self.spark.read.schema(schema).parquet(self.path_of(rel))
 
+    def read_or_empty(self, kind: str) -> DataFrame:
+        """The committed version, or an empty table where nothing has been committed yet."""
+        last = self.latest()
+        if last is None or getattr(last, kind) is None:
+            schema = self.spec.type1_schema if kind == "type1" else self.spec.type2_schema
+            return self.spark.createDataFrame([], schema)
+        return self.read(kind)
+
     def record(
         self,
         job: str,

@@ -41,6 +41,27 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
     return False
 
 
+def _missing_in_some_file(found: DataFrame, wanted: set[str]) -> set[str]:
+    """Columns that a single file lacks; a merged schema would fill them with NULL.
+
+    Reads the footer of each file, which holds its schema.
+    """
+    jvm = found.sparkSession._jvm
+    conf = found.sparkSession._jsc.hadoopConfiguration()
+    missing: set[str] = set()
+    for name in found.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        )
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            missing |= {column for column in wanted if not schema.containsField(column)}
+        finally:
+            reader.close()
+    return missing
+
+
 def read_typed_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet files by column name and return exactly ``schema``'s columns.
 
@@ -55,7 +76,7 @@ def read_typed_parquet(spark: SparkSession, path: str, schema: T.StructType) ->
         raise
     have = {f.name: f.dataType for f in found.schema.fields}
     want = {f.name: f.dataType for f in schema.fields}
-    missing = sorted(set(want) - set(have))
+    missing = sorted(set(want) - set(have)) or sorted(_missing_in_some_file(found, set(want)))
     extra = sorted(set(have) - set(want))
     wrong = sorted(n for n in want if n in have and not _compatible(have[n], want[n]))
     if missing or extra or wrong:
@@ -99,19 +120,28 @@ def read_files_register(spark: SparkSession, path: str) -> DataFrame:
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def _csv(spark: SparkSession, schema: T.StructType):
+def _csv(spark: SparkSession, schema: T.StructType, line_breaks: bool):
+    """Reader of ordinary CSV: a quote inside quoted text is doubled.
+
+    ``line_breaks`` allows line breaks in quoted text; Spark then reads each file in one task.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", line_breaks)
         .option("timestampNTZFormat", _TS_FORMAT)
     )
 
 
-def read_snapshot_csv(spark: SparkSession, path: str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def read_snapshot_csv(
+    spark: SparkSession, path: str, spec: DimensionSpec = CUSTOMER, line_breaks: bool = False
+) -> DataFrame:
     """A snapshot export as CSV with a header; a value that does not parse raises."""
-    return _csv(spark, spec.snapshot_schema).csv(path)
+    return _csv(spark, spec.snapshot_schema, line_breaks).csv(path)
 
 
 def read_change_csv(
@@ -120,6 +150,7 @@ def read_change_csv(
     pattern: str = "customers_cdc*.csv",
     spec: DimensionSpec = CUSTOMER,
     with_log_columns: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """All change files in ``folder`` whose name matches ``pattern``, as one typed frame.
 
@@ -133,7 +164,7 @@ def read_change_csv(
 
     schema = spec.feed_schema if with_log_columns else spec.stage_schema
     try:
-        df = _csv(spark, schema).option("pathGlobFilter", pattern).csv(folder)
+        df = _csv(spark, schema, line_breaks).option("pathGlobFilter", pattern).csv(folder)
     except AnalysisException as err:
         if _is_missing(err):
             return spark.createDataFrame([], spec.feed_schema)

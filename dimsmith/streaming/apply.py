@@ -1,12 +1,11 @@
-"""A dimension maintained by a file stream of change files.
+"""A dimension maintained by a stream of delivered change files.
 
-Change files land in a folder; Spark's file source picks them up in landing
-order (modification time), ``max_files`` per micro-batch (one by default).  Each
-micro-batch is handed to :class:`DimensionSink`, which applies the batch's files
-one after another, ordered by the register of landed files (landing time, then
-name), with the same one-pass sequence apply as the scheduled by-file job.  A
-micro-batch holding several files therefore gives the same table as one
-micro-batch per file.
+A delivery may be written as several Parquet parts, so the stream does not follow the
+parts themselves.  For each delivery a manifest lands: a JSON line with the name of the
+change file and the paths of all its parts.  A change file is thus applied whole or not at
+all, however many deliveries a micro-batch takes.  :class:`DimensionSink` applies them one
+after another, ordered by the register of landed files (landing time, then name), with the
+same one-pass sequence apply as the scheduled by-file job.
 
 Exactly once.  The sink writes the new table version and then commits it in the
 dimension store together with the names of the files it applied.  Files already
@@ -32,6 +31,20 @@ from dimsmith.sources.store import DimensionStore
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
+def read_delivery_stream(spark: SparkSession, manifest_dir: str, max_deliveries: int = 1) -> DataFrame:
+    """Stream of manifests: ``source_file`` and the paths of its ``parts``, oldest first.
+
+    ``maxFileAge`` is lifted so that a delivery long after its window is still picked up.
+    """
+    return (
+        spark.readStream.schema("source_file string, parts array<string>")
+        .option("maxFilesPerTrigger", max_deliveries)
+        .option("latestFirst", "false")
+        .option("maxFileAge", "3650d")
+        .json(manifest_dir)
+    )
+
+
 def read_change_stream(
     spark: SparkSession, landing_dir: str, max_files: int = 1, spec: DimensionSpec = CUSTOMER
 ) -> DataFrame:
@@ -73,14 +86,18 @@ class DimensionSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # One manifest for each delivery that the micro-batch takes.
+        deliveries = batch.collect()
+        parts = [part for delivery in deliveries for part in delivery["parts"]]
+        reader = batch.sparkSession.read.schema(spec.feed_schema)
+        rows = reader.parquet(*parts) if parts else batch.sparkSession.createDataFrame([], spec.feed_schema)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            present = rows.select(spec.source_file).distinct()
-            order = self.order.join(present, spec.source_file, "left_semi")
+            order = self.order.filter(F.col(spec.source_file).isin([d["source_file"] for d in deliveries]))
             jobs.apply_by_file(self.store, rows, self.kind, order=order, spec=spec)
             if self.kind == "type1":
                 done = set(self.store.applied_files())
-                # At most max_files names per micro-batch.
+                # As many names as deliveries in the micro-batch.
                 names = [r[0] for r in order.select(spec.source_file).collect()]
                 if any(n not in done for n in names):
                     raise KeyViolation(f"micro-batch {batch_id}: {KEY_ERROR_STOP} ({spec.key} is NULL)")
@@ -106,19 +123,19 @@ def start_dimension_stream(
 
 def run_dimension_stream(
     spark: SparkSession,
-    landing_dir: str,
+    manifest_dir: str,
     store: DimensionStore,
     kind: str,
     register: DataFrame,
     checkpoint_location: str,
-    max_files: int = 1,
+    max_deliveries: int = 1,
     spec: DimensionSpec = CUSTOMER,
 ) -> DataFrame:
-    """Process every landed file, then return the committed dimension.
+    """Process every landed delivery, then return the committed dimension.
 
     A key error stops the stream and the last committed state is returned.
     """
-    changes = read_change_stream(spark, landing_dir, max_files, spec)
+    changes = read_delivery_stream(spark, manifest_dir, max_deliveries)
     sink = DimensionSink(store, kind, register, spec=spec)
     query = start_dimension_stream(changes, sink, checkpoint_location)
     try:
