@@ -313,6 +313,12 @@ def history_changes_between(spark: SparkSession, root: str) -> DataFrame:
     return history_ops.changes_between(history(spark, root), *EXTRACT_WINDOW)
 
 
+def scd2_point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the customer version that was valid when it happened."""
+    sales = spark.read.parquet(table_path(root, "customer_sales"))
+    return history_ops.join_valid_versions(sales, history(spark, root), "sold_at")
+
+
 def version_counts(spark: SparkSession, root: str) -> DataFrame:
     return history_ops.version_counts(history(spark, root))
 

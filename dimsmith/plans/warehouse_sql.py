@@ -240,6 +240,15 @@ CHANGE_HEAVY_HITTERS = """SELECT CAST(row_number() OVER (ORDER BY n_changes DESC
     customer_id, n_changes
 FROM (SELECT customer_id, count(*) AS n_changes FROM customer_cdc WHERE customer_id IS NOT NULL GROUP BY customer_id)
 ORDER BY n_changes DESC, customer_id ASC LIMIT 10"""
+SALES_WITH_VALID_VERSION = """WITH valid AS (
+  SELECT s.sale_id, h.surrogate_id, h.name, h.email, h.city,
+         row_number() OVER (PARTITION BY s.sale_id ORDER BY h.effective_from DESC, h.surrogate_id DESC) AS place
+  FROM customer_sales s JOIN customer_history h
+    ON h.customer_id = s.customer_id AND h.effective_from <= s.sold_at
+   AND (h.effective_to IS NULL OR h.effective_to > s.sold_at))
+SELECT s.*, v.surrogate_id, v.name, v.email, v.city
+FROM customer_sales s LEFT JOIN valid v ON v.sale_id = s.sale_id AND v.place = 1"""
+
 VERSION_COUNTS = """SELECT customer_id, count(*) AS n_versions, count(*) FILTER (WHERE is_current) AS n_open,
     min(effective_from) AS first_from, max(effective_from) AS last_from
 FROM customer_history GROUP BY customer_id"""
@@ -326,6 +335,7 @@ BY_QUERY: dict[str, str] = {
     "feed_profile": FEED_PROFILE,
     "change_heavy_hitters": CHANGE_HEAVY_HITTERS,
     "version_counts": VERSION_COUNTS,
+    "scd2_point_in_time_join": SALES_WITH_VALID_VERSION,
     "scd2_as_of": SCD2_AS_OF,
     "history_changes_between": HISTORY_CHANGES_BETWEEN,
     "live_count_by_day": LIVE_COUNT_BY_DAY,

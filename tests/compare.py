@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("customer_snapshot", "customer_cdc", "customer_history", "cdc_files")
+TABLES = ("customer_snapshot", "customer_cdc", "customer_history", "customer_sales", "cdc_files")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
