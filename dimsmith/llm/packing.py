@@ -29,6 +29,8 @@ END_ID = 1
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 1_500_000
 TOKEN_BYTES = 4
+#: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Characters that only one of ``str.split`` and the tokenizer takes for white space.
 UNSURE_SPACE = re.compile("[\x1c-\x1f]")
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -56,14 +58,30 @@ class WordIds:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[str]) -> None:
-        """Adds words that are not known yet; a full memory starts anew."""
+        """Adds words that are not known yet; a full memory starts anew.
+
+        Letters and the punctuation after them are encoded apart by the tokenizer, and ASCII
+        letters without their case, so most new words are put together from known ones.
+        """
         new = words.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = words
-        alone = [w for w in new if self.between is None or self.BETWEEN in w]
+        parts = {}
+        for word in new:
+            letters = word.rstrip(PUNCTUATION)
+            if letters.isalpha():
+                parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters) :])
+            else:
+                parts[word] = (word, "")
+        self._encode_words({p for pair in parts.values() for p in pair if p and p not in self.known})
+        known = self.known
+        known.update([(word, known[first] + known[rest] if rest else known[first]) for word, (first, rest) in parts.items()])
+
+    def _encode_words(self, words: set[str]) -> None:
+        alone = [w for w in words if self.between is None or self.BETWEEN in w]
         self.known.update((w, self.encode(w).tobytes()) for w in alone)
-        together = list(new.difference(alone))
+        together = list(words.difference(alone))
         if not together:
             return
         ids = self.encode(f" {self.BETWEEN} ".join(together))
