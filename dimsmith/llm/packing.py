@@ -27,7 +27,7 @@ CAPACITY = 2048
 SMALLEST_CUT = 64
 END_ID = 1
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 TOKEN_BYTES = 4
 #: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
