@@ -15,9 +15,11 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,12 @@ END_ID = 1
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 1_000_000
 TOKEN_BYTES = 4
+#: New words are looked for in so many characters of text at once.
+GROUP_CHARACTERS = 1 << 20
+#: Letters whose lower case is one letter and that have no second spelling.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"
 #: Characters that only one of ``str.split`` and the tokenizer takes for white space.
 UNSURE_SPACE = re.compile("[\x1c-\x1f]")
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -39,68 +45,94 @@ SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long
 class WordIds:
     """Ids of single words as little-endian 32-bit numbers, for a vocabulary that ends at white space.
 
-    New words of a text are encoded together, with a word of a single id between them; that
-    costs half as much as one call for each.
+    The tokenizer parts letters from the punctuation after them and ignores case, so most
+    words are put together from known letters and punctuation.  New words of many texts are
+    encoded together, which costs a third of one call for each text.
     """
 
     BETWEEN = "€"
 
     def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         between = self.encode(self.BETWEEN)
         self.between = between[0] if len(between) == 1 else None
+        # For lower-case words of one kind of character, which need no rules to part them.
+        self.simple = Tokenizer.from_file(tokenizer_path)
+        self.simple.encode_special_tokens = True
+        self.simple.normalizer = normalizers.Sequence([])
+        self.simple.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = self.simple.model.end_of_word_suffix
+        vocabulary = self.simple.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: set[str]) -> None:
-        """Adds words that are not known yet; a full memory starts anew.
-
-        Letters and the punctuation after them are encoded apart by the tokenizer, and ASCII
-        letters without their case, so most new words are put together from known ones.
-        """
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = words
-        parts = {}
-        for word in new:
-            letters = word.rstrip(PUNCTUATION)
-            if letters.isalpha():
-                parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters) :])
+    def of_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of the different ``words`` with its ids, in any order."""
+        table = pa.array(words, pa.string())
+        simple = pc.match_substring_regex(table, f"^{LETTERS}*{PUNCTUATION}*$")
+        yield from self._of_simple(table.filter(simple))
+        yield from self._of_others(table.filter(pc.invert(simple)).to_pylist())
+
+    def _of_simple(self, words: pa.Array) -> Iterator[tuple[str, bytes]]:
+        """Words of letters, then punctuation; the ids that end a part tell them apart."""
+        lower = pc.utf8_lower(words)
+        parted = pc.replace_substring_regex(lower, f"^({LETTERS}+)({PUNCTUATION}+)$", r"\1 \2")
+        text = " ".join(parted.to_pylist())
+        ids = np.array(self.simple.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        parts = 1 + pc.subtract(pc.binary_length(parted), pc.binary_length(lower)).to_numpy(zero_copy_only=False)
+        part_ends = np.flatnonzero(self.ends_word[ids]) + 1
+        ends = np.zeros(len(words) + 1, np.int32)
+        ends[1:] = part_ends[np.cumsum(parts) - 1] * TOKEN_BYTES
+        found = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        return zip(words.to_pylist(), found.to_pylist(), strict=True)
+
+    def _of_others(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Any words, with a word of a single id between them."""
+        together = []
+        for word in words:
+            if self.between is None or self.BETWEEN in word:
+                yield word, self.encode(word).tobytes()
             else:
-                parts[word] = (word, "")
-        self._encode_words({p for pair in parts.values() for p in pair if p and p not in self.known})
+                together.append(word)
+        if together:
+            ids = self.encode(f" {self.BETWEEN} ".join(together))
+            data, start = ids.tobytes(), 0
+            gaps = (np.flatnonzero(ids == self.between) * TOKEN_BYTES).tolist()
+            for word, end in zip(together, [*gaps, len(data)], strict=True):
+                yield word, data[start:end]
+                start = end + TOKEN_BYTES
+
+    def of_texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of whole texts, in order."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARACTERS:
+                yield from self._of_group(group)
+                group, size = [], 0
+        yield from self._of_group(group)
+
+    def _of_group(self, texts: list[str]) -> Iterator[bytes]:
+        split = [None if UNSURE_SPACE.search(text) else text.split() for text in texts]
+        words = set(chain.from_iterable(filter(None, split)))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
         known = self.known
-        known.update([(word, known[first] + known[rest] if rest else known[first]) for word, (first, rest) in parts.items()])
-
-    def _encode_words(self, words: set[str]) -> None:
-        alone = [w for w in words if self.between is None or self.BETWEEN in w]
-        self.known.update((w, self.encode(w).tobytes()) for w in alone)
-        together = list(words.difference(alone))
-        if not together:
-            return
-        ids = self.encode(f" {self.BETWEEN} ".join(together))
-        ends = [*(np.flatnonzero(ids == self.between) * TOKEN_BYTES).tolist(), len(ids) * TOKEN_BYTES]
-        data, start = ids.tobytes(), 0
-        for word, end in zip(together, ends, strict=True):
-            self.known[word] = data[start:end]
-            start = end + TOKEN_BYTES
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of a whole text."""
-        if UNSURE_SPACE.search(text):
-            return self.encode(text).tobytes()
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        known.update(self.of_words(list(words.difference(known))))
+        # Lookups in the group's own small table are several times faster.
+        ids = {word: known[word] for word in words}
+        for text, parts in zip(texts, split, strict=True):
+            yield self.encode(text).tobytes() if parts is None else b"".join(map(ids.__getitem__, parts))
 
 
 _WORD_IDS: dict[str, WordIds] = {}
@@ -174,8 +206,9 @@ def pack(
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
-                for document, body in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = vocabulary.of_text(body.as_py() or "") + end
+                texts = (body.as_py() or "" for body in batch.column(1))
+                for document, ids in zip(batch.column(0), vocabulary.of_texts(texts), strict=True):
+                    ids += end
                     start, total = 0, len(ids) // TOKEN_BYTES
                     for length in cuts(total, capacity):
                         yield (document, total), start, ids[start * TOKEN_BYTES : (start + length) * TOKEN_BYTES]
