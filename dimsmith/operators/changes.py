@@ -12,7 +12,7 @@ share of the feed is reduced to one row per input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import change_order, newest_first
@@ -49,3 +49,26 @@ def rank_changes(feed: DataFrame, spec: DimensionSpec = CUSTOMER, rank_col: str
     ones = feed.withColumn(tag, F.monotonically_increasing_id()).withColumn("__one", F.lit(1))
     ranked = running_sum_by_key(ones, spec.key, order, "__one", rank_col)
     return ranked.select(*feed.columns, F.col(rank_col).cast("int").alias(rank_col))
+
+
+def changes_from_snapshot(
+    target: DataFrame, snapshot: DataFrame, at: Column, spec: DimensionSpec = CUSTOMER
+) -> DataFrame:
+    """The stage that brings a Type 2 ``target`` in line with a full ``snapshot`` taken ``at`` a time.
+
+    Each snapshot row is an update, and each open key that the snapshot lacks a delete.  Keys
+    without any version so far count from their ``created_at``.
+    """
+    seen = target.filter(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
+        F.max(F.col(spec.is_current).eqNullSafe(F.lit(True))).alias("__open")
+    )
+    rows = snapshot.withColumn("__given", F.lit(True)).join(seen, spec.key, "full_outer")
+    given = F.col("__given").isNotNull()
+    return rows.filter(given | F.col("__open")).select(
+        spec.key,
+        *spec.attributes,
+        F.when(given, F.lit(spec.update_code)).otherwise(F.lit(spec.delete_code)).alias(spec.op),
+        F.when(F.col("__open").isNull(), F.col(spec.created_at)).otherwise(at).alias(spec.event_time),
+        spec.created_at,
+        spec.updated_at,
+    )

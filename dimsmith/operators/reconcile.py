@@ -123,3 +123,23 @@ def reconcile_with_current(
     )
     key = F.when(has_r, F.col(f"r.{spec.key}")).otherwise(F.col(f"o.{spec.key}"))
     return j.select(key.alias(spec.key), issue.alias("issue")).filter(F.col("issue").isNotNull())
+
+
+def amounts_then_and_now(facts: DataFrame, then: str, now: str, amount: str, out: str) -> DataFrame:
+    """Rows and total ``amount`` per value of the columns ``then`` and ``now``, side by side.
+
+    NULL is one value.  A side without rows or amounts has 0.
+    """
+    pairs = facts.groupBy(then, now).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(amount), F.lit(0)).alias("total"))
+    none = F.lit(0).cast("bigint")
+
+    def side(value: str, n_then, amount_then, n_now, amount_now):
+        return F.struct(
+            F.col(value).alias(out), n_then.alias("n_then"), amount_then.alias("amount_then"),
+            n_now.alias("n_now"), amount_now.alias("amount_now"),
+        )
+
+    n, total = F.col("n"), F.col("total")
+    sides = pairs.select(F.explode(F.array(side(then, n, total, none, none), side(now, none, none, n, total))).alias("s"))
+    sums = [F.sum(c).alias(c) for c in ("n_then", "amount_then", "n_now", "amount_now")]
+    return sides.select("s.*").groupBy(out).agg(*sums)

@@ -8,6 +8,8 @@ key; Spark and adaptive execution choose the join algorithm.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +112,28 @@ def apply(
     if check:
         require_no_null_key_upsert(stage, spec)
     return _merge(target, actionable(stage, spec), spec, apply_deletes=True)
+
+
+ATTR_HASH = "attr_hash"
+
+
+def hashed_spec(spec: DimensionSpec = CUSTOMER) -> DimensionSpec:
+    """``spec`` of a Type 1 table that also stores the hash of its attributes."""
+    return replace(spec, attributes=(*spec.attributes, ATTR_HASH))
+
+
+def with_hash(rows: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """``rows`` with ``attr_hash``, equal exactly where all attributes are.
+
+    The attributes are hashed as JSON, which keeps them apart and leaves NULL ones out.
+    """
+    return rows.withColumn(ATTR_HASH, F.sha2(F.to_json(F.struct(*spec.attributes)), 256))
+
+
+def apply_changed(target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """:func:`apply` for a table with ``attr_hash`` that leaves rows with an equal hash untouched."""
+    require_no_null_key_upsert(stage, spec)
+    staged = with_hash(stage, spec)
+    changed = upserts(staged, spec).join(target.select(spec.key, ATTR_HASH), [spec.key, ATTR_HASH], "left_anti")
+    changes = changed.unionByName(deletes(staged, spec))
+    return apply(target, changes, hashed_spec(spec), check=False)

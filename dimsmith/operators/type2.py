@@ -243,3 +243,20 @@ def closed_or_kept(
 ) -> DataFrame:
     """Every existing row after one apply's closes (changed by ``U`` or deleted by ``D``)."""
     return _close(target, stage, spec, _changed_or_deleted)
+
+
+def increment(
+    target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER, start_id: int | None = None
+) -> DataFrame:
+    """Only the versions that one apply touches, as they are afterwards, with ``change``:
+    ``closed`` or ``opened``."""
+    shut = closed(closed_or_kept(current(target, spec), stage, spec), spec)
+    opened = opened_versions(target, stage, spec, start_id).select(*spec.type2_columns)
+    return shut.withColumn("change", F.lit("closed")).unionByName(opened.withColumn("change", F.lit("opened")))
+
+
+def with_increment(base: DataFrame, added: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """The whole table after an :func:`increment`, from the table before it and the increment."""
+    replaced = added.filter("change = 'closed'").select(spec.surrogate_id)
+    kept = base.join(replaced, spec.surrogate_id, "left_anti")
+    return kept.select(*spec.type2_columns).unionByName(added.select(*spec.type2_columns))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators import feed as feed_ops
 from dimsmith.operators import history as history_ops
-from dimsmith.operators import reconcile, type1, type2
+from dimsmith.operators import reconcile, repair, type1, type2
+from dimsmith.functions.columns import ts_literal
+from dimsmith.operators.changes import changes_from_snapshot
 from dimsmith.operators.changes import latest_per_key as newest_rows
 from dimsmith.operators.changes import rank_changes as rank_feed
 from dimsmith.operators.changes import stage_changes as stage_feed
@@ -41,6 +43,8 @@ spec = CUSTOMER
 RESTART_CUTOFF = "customers_cdc_20240215"
 AS_OF_INSTANT = "2023-06-30 00:00:00"
 EXTRACT_WINDOW = ("2023-10-01 00:00:00", "2024-01-01 00:00:00")
+# When the snapshot export was taken.
+SNAPSHOT_TIME = "2024-01-01 00:00:00"
 LIVE_DAYS = ("2023-01-01", "2023-12-31")
 
 
@@ -424,3 +428,82 @@ def scd2_full_history(spark: SparkSession, root: str) -> DataFrame:
     from dimsmith.operators.replay import full_history
 
     return full_history(type2.seed(snapshot(spark, root)), feed(spark, root))
+
+
+# ---- other ways to maintain the dimensions ------------------------------------------
+
+def _both_dimensions(type1_rows: DataFrame, type2_rows: DataFrame) -> DataFrame:
+    """Rows of both tables in one, named by ``dimension``; Type 1 rows have no version columns."""
+    both = type2_rows.withColumn("dimension", F.lit("type2")).unionByName(
+        type1_rows.withColumn("dimension", F.lit("type1")), allowMissingColumns=True
+    )
+    return both.select("dimension", *spec.type2_columns)
+
+
+def dimensions_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Both dimensions built from the change feed alone, starting with empty tables."""
+    store = _store(spark, "from_feed")
+    changes = feed(spark, root)
+    # Type 1 refuses missing keys before anything is written, so it goes first.
+    return _both_dimensions(jobs.run_type1(store, changes), jobs.run_type2(store, changes))
+
+
+def scd1_apply_with_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Type 1 with a stored hash of the attributes, leaving customers with an equal hash untouched."""
+    snap, stage = snapshot(spark, root), _stage(spark, root)
+    require_unique_keys(snap)
+    type1.require_no_null_key_upsert(stage)
+    store = DimensionStore(spark, new_run_dir(spark, "scd1_hash"), type1.hashed_spec())
+    store.commit("initialize", type1=type1.with_hash(snap).select(store.spec.type1_columns), reset=True)
+    store.commit("type1", type1=type1.apply_changed(store.read("type1"), stage))
+    return store.read("type1").select(*spec.type1_columns, type1.ATTR_HASH)
+
+
+def scd2_apply_increment(spark: SparkSession, root: str) -> DataFrame:
+    """The versions that applying the feed to the existing history opens or closes.
+
+    They are stored as a table of their own; ``type2.with_increment`` reads the whole
+    dimension from the history, which stays as it is, and this table.
+    """
+    out = f"{new_run_dir(spark, 'scd2_increment')}/increment"
+    type2.increment(history(spark, root), _stage(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def scd2_sync_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The existing history brought in line with the snapshot, for sources without a change feed."""
+    target, snap = history(spark, root), snapshot(spark, root)
+    require_unique_keys(snap)
+    store = _store(spark, "scd2_sync")
+    stage = changes_from_snapshot(target, snap, ts_literal(SNAPSHOT_TIME))
+    store.commit("sync", type2=type2.apply(target, stage))
+    return store.read("type2")
+
+
+def scd2_repair_history(spark: SparkSession, root: str) -> DataFrame:
+    """The existing history without overlapping versions; those left out go to a table of their own."""
+    versions = history(spark, root)
+    store = _store(spark, "scd2_repair")
+    store.commit("repair", type2=repair.without_overlaps(versions))
+    repaired = store.read("type2")
+    versions.join(repaired, spec.surrogate_id, "left_anti").write.parquet(f"{store.root}/set_aside")
+    return repaired
+
+
+def scd2_compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """The existing history with adjacent versions of equal attributes merged."""
+    store = _store(spark, "scd2_compact")
+    store.commit("compact", type2=repair.compact(history(spark, root)))
+    return store.read("type2")
+
+
+def attribute_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which attribute of which customer changed when, from what to what."""
+    return repair.attribute_changes(history(spark, root))
+
+
+def revenue_by_city_then_and_now(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by the city where customers lived when buying, and by the city where they live now."""
+    now = snapshot(spark, root).select(spec.key, F.col("city").alias("city_now"))
+    sales = scd2_point_in_time_join(spark, root).withColumnRenamed("city", "city_then").join(now, spec.key, "left")
+    return reconcile.amounts_then_and_now(sales, "city_then", "city_now", "amount_cents", "city")

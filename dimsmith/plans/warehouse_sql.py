@@ -284,6 +284,62 @@ UNION ALL SELECT a.surrogate_id, a.customer_id, 'overlap' FROM p a WHERE EXISTS
       AND a.effective_from < coalesce(b.effective_to, TIMESTAMP '9999-12-31 23:59:59'))"""
 
 
+DIMENSIONS_FROM_FEED = _with(STAGE, ("rows", "SELECT * FROM stage WHERE op IN ('I', 'U')"), body="""
+SELECT 'type1' AS dimension, CAST(NULL AS BIGINT) AS surrogate_id, customer_id, name, email, city,
+    CAST(NULL AS TIMESTAMP) AS effective_from, CAST(NULL AS TIMESTAMP) AS effective_to,
+    CAST(NULL AS BOOLEAN) AS is_current, created_at, updated_at FROM rows
+UNION ALL SELECT 'type2', row_number() OVER (ORDER BY op = 'I', customer_id), customer_id, name, email, city,
+    change_ts, NULL, TRUE, created_at, updated_at FROM rows""")
+
+SCD2_INCREMENT = _with(STAGE, HIST, ("after", type2_apply("hist", "stage")), body="""
+SELECT a.*, CASE WHEN h.surrogate_id IS NULL THEN 'opened' ELSE 'closed' END AS change
+FROM after a LEFT JOIN hist h ON a.surrogate_id = h.surrogate_id
+WHERE h.surrogate_id IS NULL OR (h.is_current AND NOT a.is_current)""")
+
+SCD2_SYNC_SNAPSHOT = f"""WITH closing AS (
+    SELECT h.surrogate_id FROM customer_history h LEFT JOIN customer_snapshot s ON h.customer_id = s.customer_id
+    WHERE h.is_current AND h.customer_id IS NOT NULL AND (s.customer_id IS NULL OR {_differs("h", "s")})),
+opening AS (SELECT * FROM customer_snapshot s WHERE NOT EXISTS (
+    SELECT 1 FROM customer_history h WHERE h.is_current AND h.customer_id = s.customer_id AND {_equal("h", "s")}))
+SELECT surrogate_id, customer_id, name, email, city, effective_from,
+    CASE WHEN c THEN TIMESTAMP '2024-01-01' ELSE effective_to END AS effective_to,
+    is_current AND NOT c AS is_current, created_at,
+    CASE WHEN c THEN TIMESTAMP '2024-01-01' ELSE updated_at END AS updated_at
+FROM (SELECT *, surrogate_id IN (SELECT surrogate_id FROM closing) AS c FROM customer_history)
+UNION ALL SELECT (SELECT coalesce(max(surrogate_id), 0) FROM customer_history) + row_number() OVER (ORDER BY customer_id),
+    customer_id, name, email, city,
+    CASE WHEN customer_id IN (SELECT customer_id FROM customer_history WHERE customer_id IS NOT NULL)
+        THEN TIMESTAMP '2024-01-01' ELSE created_at END, NULL, TRUE, created_at, updated_at
+FROM opening"""
+
+SCD2_REPAIR_HISTORY = """WITH single AS (
+    SELECT * FROM customer_history
+    WHERE customer_id IS NOT NULL AND effective_from IS NOT NULL AND (effective_to IS NULL OR effective_to > effective_from)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, effective_from ORDER BY surrogate_id DESC) = 1),
+ended AS (SELECT *, least(effective_to, lead(effective_from) OVER (PARTITION BY customer_id ORDER BY effective_from)) AS e
+    FROM single)
+SELECT surrogate_id, customer_id, name, email, city, effective_from, e AS effective_to, e IS NULL AS is_current, created_at,
+    CASE WHEN e IS DISTINCT FROM effective_to THEN e ELSE updated_at END AS updated_at
+FROM ended"""
+
+ATTRIBUTE_CHANGE_LOG = "WITH pairs AS (SELECT *, lag(surrogate_id) OVER w AS before, " + ", ".join(
+    f"lag({a}) OVER w AS old_{a}" for a in ATTRS
+) + """ FROM customer_history WHERE customer_id IS NOT NULL AND effective_from IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY effective_from, surrogate_id))
+""" + "\nUNION ALL ".join(
+    f"""SELECT surrogate_id, customer_id, '{a}' AS attribute, old_{a} AS old_value, {a} AS new_value,
+    effective_from AS changed_at FROM pairs WHERE before IS NOT NULL AND old_{a} IS DISTINCT FROM {a}"""
+    for a in ATTRS
+)
+
+REVENUE_BY_CITY = f"""WITH sales AS (SELECT v.city AS city_then, s.city AS city_now, v.amount_cents
+    FROM ({SALES_WITH_VALID_VERSION}) v LEFT JOIN customer_snapshot s ON v.customer_id = s.customer_id)
+SELECT city, sum(t) AS n_then, coalesce(sum(amount_cents) FILTER (t = 1), 0) AS amount_then,
+    sum(1 - t) AS n_now, coalesce(sum(amount_cents) FILTER (t = 0), 0) AS amount_now
+FROM (SELECT city_then AS city, 1 AS t, amount_cents FROM sales UNION ALL SELECT city_now, 0, amount_cents FROM sales)
+GROUP BY city"""
+
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "stage_changes": STAGE_CHANGES,
@@ -340,4 +396,10 @@ BY_QUERY: dict[str, str] = {
     "history_changes_between": HISTORY_CHANGES_BETWEEN,
     "live_count_by_day": LIVE_COUNT_BY_DAY,
     "history_integrity": HISTORY_INTEGRITY,
+    "dimensions_from_feed": DIMENSIONS_FROM_FEED,
+    "scd2_apply_increment": SCD2_INCREMENT,
+    "scd2_sync_snapshot": SCD2_SYNC_SNAPSHOT,
+    "scd2_repair_history": SCD2_REPAIR_HISTORY,
+    "attribute_change_log": ATTRIBUTE_CHANGE_LOG,
+    "revenue_by_city_then_and_now": REVENUE_BY_CITY,
 }
