@@ -15,7 +15,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +31,12 @@ END_ID = 1
 KNOWN_WORDS = 1_000_000
 TOKEN_BYTES = 4
 #: New words are looked for in so many characters of text at once.
-GROUP_CHARACTERS = 1 << 20
+GROUP_CHARACTERS = 1 << 24
 #: Letters whose lower case is one letter and that have no second spelling.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
 PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"
-#: Characters that only one of ``str.split`` and the tokenizer takes for white space.
+#: Characters that Arrow takes for white space, but the tokenizer does not.
 UNSURE_SPACE = re.compile("[\x1c-\x1f]")
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -123,16 +122,24 @@ class WordIds:
         yield from self._of_group(group)
 
     def _of_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if UNSURE_SPACE.search(text) else text.split() for text in texts]
-        words = set(chain.from_iterable(filter(None, split)))
+        unsure = [bool(UNSURE_SPACE.search(text)) for text in texts]
+        split = pc.utf8_split_whitespace(
+            pa.array(["" if alone else text for text, alone in zip(texts, unsure, strict=True)], pa.string())
+        )
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        known.update(self.of_words(list(words.difference(known))))
-        # Lookups in the group's own small table are several times faster.
-        ids = {word: known[word] for word in words}
-        for text, parts in zip(texts, split, strict=True):
-            yield self.encode(text).tobytes() if parts is None else b"".join(map(ids.__getitem__, parts))
+        known[""] = b""
+        known.update(self.of_words([w for w in words if w not in known]))
+        # The ids of all words in a row; those of a text reach from its first word to its last.
+        ids = pa.array([known[w] for w in words], pa.large_binary()).take(places.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist() if len(ids) else []
+        row = memoryview(data or b"")
+        for i, text in enumerate(texts):
+            yield self.encode(text).tobytes() if unsure[i] else bytes(row[ends[i] : ends[i + 1]])
 
 
 _WORD_IDS: dict[str, WordIds] = {}
