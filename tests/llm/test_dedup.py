@@ -76,6 +76,19 @@ def test_near_duplicates_find_every_similar_pair(spark):
     assert near_dedup.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_meet_within_a_large_template_group(spark):
+    # Made-up texts of 115 runs, 100 of them a template: alone that is a similarity of 0.77, with 4 more runs 0.83.
+    rng = random.Random(8)
+    template = words(rng, 104)
+    rows = []
+    for i in range(300):
+        shared = ["pair%d-%d" % (i, n) for n in range(4)]
+        rows += [(2 * i + j, " ".join(template + shared + ["own%d-%d-%d" % (i, j, n) for n in range(11)]), "", 0) for j in (0, 1)]
+    rng.shuffle(rows)
+    found = near_dedup.find_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3), (3, 2), (500, 120)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
