@@ -23,10 +23,14 @@ def training_rows(spark: SparkSession, folder: str, label: str, parts: int, part
 
 
 def sample_per_label(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
-    """About ``most`` rows of each label, or all where there are fewer, chosen by the key's hash."""
+    """About ``most`` rows of each label, or all where there are fewer, chosen by the key's hash.
+
+    Adds ``label_rows``, the number of rows that have the label, sampled or not.
+    """
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     part = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = F.lit(False)
+    chosen, size = F.lit(False), F.lit(None).cast("long")
     for label, count in counts.items():
         chosen |= (F.col("label") == label) & (part < most / count)
-    return rows.filter(chosen)
+        size = F.when(F.col("label") == label, F.lit(count).cast("long")).otherwise(size)
+    return rows.filter(chosen).withColumn("label_rows", size)

@@ -32,6 +32,22 @@ def test_quality_ranks_held_out_texts(spark):
     assert quality.learn_ranking(learn.limit(0)).scores(np.zeros((1, len(quality.FEATURES))))[0] >= quality.CUT
 
 
+def test_quality_cut_keeps_the_share_of_poor_labels_in_a_sample(spark, tmp_path, monkeypatch):
+    # Made-up texts whose share of capitals overlaps between good and poor ones.
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 300)
+    rng = random.Random(6)
+    rows = []
+    for i in range(4000):
+        good = int(i % 10 != 0)
+        capitals = rng.gauss(0.4 if good else 0.5, 0.1)
+        rows.append((i, "".join(c.upper() if rng.random() < capitals else c for c in prose(rng, 60)), "en", good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    docs.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    passed = quality.document_quality(spark, str(tmp_path)).filter("predicted = 1").count()
+    assert abs(passed / len(rows) - 0.9) < 0.05
+
+
 def test_toxicity_finds_known_words_and_new_forms_of_a_stem():
     # Made-up words stand in for insults.
     rng = random.Random(4)
