@@ -29,9 +29,10 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """As many tokens as came in, with the sources at their temperature weights."""
+    """As many tokens as came in, with the sources at their temperature weights, in mixed order."""
     size = free_name(docs, "n_tokens")
-    return mixing.mix(docs.withColumn(size, mixing.word_count("text")), size=size).select(docs.columns)
+    mixed = mixing.mix(docs.withColumn(size, mixing.word_count("text")), size=size)
+    return mixed.orderBy(free_name(docs, "mix_block"), free_name(docs, "mix_place")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimsmith.llm import mixing, packing, sharding, warc
 from dimsmith.llm.scratch import new_folder
 
@@ -57,6 +58,14 @@ def test_mix_meets_its_weights(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_come_in_mixed_order(spark):
+    rows = [(i, "some words " * 5, "abc"[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sources = [r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    changes = sum(a != b for a, b in zip(sources, sources[1:]))
+    assert abs(changes / len(sources) - 2 / 3) < 0.05
+
+
 def test_pieces_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "Hi there!!! it's 5€ now", "a\x1cb  c\x85d", "long words " * 3000, "x" * 5000] + ["some text %d" % i for i in range(200)]
