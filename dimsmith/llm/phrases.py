@@ -116,54 +116,47 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def build_indexes(docs: DataFrame, depth: int) -> DataFrame:
-    """FM-indexes over shards of ``lang, text``: ``lang``, the ``words`` by number and the transform ``before``."""
+def index_texts(lang: str, texts: list[bytes], depth: int) -> PhraseIndex:
+    """Index of the texts of one shard for phrases of up to ``depth`` words."""
+    numbers, words = word_numbers(texts)
+    return PhraseIndex(lang, words, transform(numbers, depth))
 
-    def index(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-        numbers, words = word_numbers(texts)
-        before = transform(numbers, depth).astype(np.int32)
-        columns = [pa.array([lang]), pa.array([words.to_pylist()], pa.list_(pa.binary())), pa.array([before.tobytes()], pa.binary())]
-        return pa.record_batch(columns, names=["lang", "words", "before"])
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = {}
-        sizes: dict[str, int] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                body = text.as_py()
-                waiting.setdefault(lang, []).append(body)
-                sizes[lang] = sizes.get(lang, 0) + len(body)
-                if sizes[lang] >= SHARD_BYTES:
-                    yield index(lang, waiting.pop(lang))
-                    sizes[lang] = 0
-        for lang, texts in waiting.items():
-            yield index(lang, texts)
-
-    rows = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")).cast("binary"))
-    return rows.mapInArrow(task, "lang string, words array<binary>, before binary")
+def indexed_shards(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[PhraseIndex]:
+    """Indexes over shards of ``lang, text``, each of one language."""
+    waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            body = text.as_py()
+            waiting.setdefault(lang, []).append(body)
+            sizes[lang] = sizes.get(lang, 0) + len(body)
+            if sizes[lang] >= SHARD_BYTES:
+                yield index_texts(lang, waiting.pop(lang), depth)
+                sizes[lang] = 0
+    for lang in list(waiting):
+        yield index_texts(lang, waiting.pop(lang), depth)
 
 
 def shard_phrases(batches: Iterator[pa.RecordBatch], tables: list, longest: int) -> Iterator[tuple]:
-    """Each indexed shard with its phrases of 1, 2, ... ``longest`` words."""
-    for batch in batches:
-        for lang, words, before in zip(*(batch.column(i) for i in range(3)), strict=True):
-            index = PhraseIndex(lang.as_py(), words.values, np.frombuffer(before.as_py(), np.int32))
-            levels = [index.single()]
-            while len(levels) < longest:
-                last = levels[-1]
-                wanted = in_table(tables[len(levels) - 2].value, last.hash) if len(levels) > 1 else last.count > 0
-                levels.append(index.longer(last, wanted))
-            yield index, levels
+    """The index of each shard with its phrases of 1, 2, ... ``longest`` words."""
+    for index in indexed_shards(batches, longest):
+        levels = [index.single()]
+        while len(levels) < longest:
+            last = levels[-1]
+            wanted = in_table(tables[len(levels) - 2].value, last.hash) if len(levels) > 1 else last.count > 0
+            levels.append(index.longer(last, wanted))
+        yield index, levels
 
 
-def frequent_table(indexes: DataFrame, tables: list, length: int, least: int) -> np.ndarray:
+def frequent_table(docs: DataFrame, tables: list, length: int, least: int) -> np.ndarray:
     """Bit table of the hashes of phrases of ``length`` words that may occur ``least`` times or more."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, levels in shard_phrases(batches, tables, length):
             yield pa.record_batch([pa.array(levels[-1].hash.view(np.int64)), pa.array(levels[-1].count)], names=["hash", "n"])
 
-    counts = indexes.mapInArrow(task, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    counts = docs.mapInArrow(task, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     bit = F.col("hash").bitwiseAND(F.lit(TABLE_BITS - 1))
     entries = (
         counts.groupBy(F.shiftright(bit, 6).alias("place"))
@@ -181,10 +174,10 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     A row of length 0 holds the number of all words of the language.
     """
     spark = docs.sparkSession
-    indexes = written(build_indexes(docs, longest), "phrase-indexes")
+    docs = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")).cast("binary"))
     tables: list = []
     for length in range(2, longest):
-        tables.append(spark.sparkContext.broadcast(frequent_table(indexes, tables, length, least)))
+        tables.append(spark.sparkContext.broadcast(frequent_table(docs, tables, length, least)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index, levels in shard_phrases(batches, tables, longest):
@@ -202,7 +195,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         same = pa.array(np.full(len(text), length, np.int32))
         return pa.record_batch([pa.repeat(lang, len(text)), same, text.cast(pa.string()), pa.array(count)], names=["lang", "length", "phrase", "n"])
 
-    counts = indexes.mapInArrow(task, "lang string, length int, phrase string, n long")
+    counts = docs.mapInArrow(task, "lang string, length int, phrase string, n long")
     return counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("length") == 0))
 
 
@@ -218,7 +211,7 @@ def find_collocations(
     with ``n`` the words of the language.  Letters A to Z are lower-cased.  A null language is
     ``und``; null and empty texts have no words, and an empty table gives no rows.
     """
-    counts = written(count_phrases(docs.select("lang", "text"), longest, least), "phrase-counts")
+    counts = written(count_phrases(docs, longest, least), "phrase-counts")
     phrases = counts.filter("length > 1").withColumnRenamed("n", "a")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("cut"))
     parts = cuts.withColumn("first", F.expr("substring_index(phrase, ' ', cut)")).withColumn("rest", F.expr("substring(phrase, length(first) + 2)"))
