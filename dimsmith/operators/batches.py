@@ -63,20 +63,6 @@ def _valid(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
-def type1_apply_batches(
-    target: DataFrame, feed: DataFrame, order: DataFrame, batch_col: str, spec: DimensionSpec = CUSTOMER
-) -> DataFrame:
-    """The Type 1 table after applying each listed batch of ``feed`` in order.
-
-    Stops before the first batch with a key error (see :func:`first_key_error`).
-    """
-    staged = stage_per_batch(feed, order, batch_col, spec)
-    stop = first_key_error(staged, spec)
-    if stop is not None:
-        staged = staged.filter(F.col(STEP) < stop)
-    return type1_apply_staged(target, staged, spec)
-
-
 def type1_apply_staged(target: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """The Type 1 table after the per-batch stages ``staged`` (with ``__step``), in step order."""
     steps = _valid(staged.filter(F.col(spec.key).isNotNull()), spec)
@@ -109,20 +95,15 @@ def type1_apply_staged(target: DataFrame, staged: DataFrame, spec: DimensionSpec
     return j.filter(keep).select(*out)
 
 
-def type2_apply_batches(
-    target: DataFrame, feed: DataFrame, order: DataFrame, batch_col: str, spec: DimensionSpec = CUSTOMER
+def type2_apply_staged(
+    target: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, start_id: int | None = None
 ) -> DataFrame:
-    """The Type 2 table after applying each listed batch of ``feed`` in order."""
-    return type2_apply_staged(target, stage_per_batch(feed, order, batch_col, spec), spec)
-
-
-def type2_apply_staged(target: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """The Type 2 table after the per-batch stages ``staged`` (with ``__step``), in step order."""
     steps = _valid(staged, spec)
     updates_first = F.when(is_op(spec.update_code, spec), F.lit(0)).otherwise(F.lit(1)).alias("__grp")
     steps = steps.withColumn("__grp", updates_first)
     id_order = [F.col(STEP).asc(), F.col("__grp").asc(), F.col(spec.key).asc_nulls_last()]
-    return apply_steps(target, steps, [F.col(STEP).asc()], id_order, [STEP, "__grp"], spec)
+    return apply_steps(target, steps, [F.col(STEP).asc()], id_order, [STEP, "__grp"], spec, start_id)
 
 
 def batches_by_name(feed: DataFrame, batch_col: str) -> DataFrame:

@@ -90,13 +90,15 @@ def apply_steps(
     id_order: list[Column],
     carry: list[str],
     spec: DimensionSpec = CUSTOMER,
+    start_id: int | None = None,
 ) -> DataFrame:
     """``seed`` after applying ``steps`` one after another, each as a batch of one row per key.
 
     ``steps`` holds only ``I``, ``U`` and ``D`` rows; ``step_order`` orders the
     steps of one key (a total order within the key), ``id_order`` orders all
     opened versions for numbering.  ``carry`` names the extra columns of
-    ``steps`` that the two orders use.
+    ``steps`` that the two orders use.  New ids start at ``start_id``, by default one more
+    than the largest of ``seed``.
     """
     key, ts = spec.key, spec.event_time
 
@@ -190,7 +192,9 @@ def apply_steps(
         .unionByName(as_versions(steps.filter(F.col(key).isNull() & ~is_op(spec.delete_code, spec)),
                                  F.lit(None).cast("bigint")))
     )
-    numbered = assign_ids(opened, id_order, largest_id(seed, spec.surrogate_id) + 1, spec.surrogate_id)
+    if start_id is None:
+        start_id = largest_id(seed, spec.surrogate_id) + 1
+    numbered = assign_ids(opened, id_order, start_id, spec.surrogate_id)
 
     seed_open = type2.current(seed, spec).withColumn("__g", F.lit(0).cast("bigint"))
     seed_rest = type2.closed(seed, spec).select(*spec.type2_columns)

@@ -14,8 +14,8 @@ first, then by ``I``, each by ascending key with NULL last.
 
 Closed history bypasses both joins.  Closing is one left join of the open versions
 to the stage (at most one stage row per key); the equality test for ``U`` is an
-anti join of the stage against the distinct (key, attributes) of open versions, so
-duplicated open versions are combined before the shuffle.
+anti join of the stage against the keys that have an equal open version.  All joins are
+on the key, so a target that is bucketed by it is not shuffled.
 """
 
 from __future__ import annotations
@@ -162,29 +162,18 @@ def close_deleted(target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUS
     return _close(target, stage, spec, _deleted)
 
 
-def _null_safe_columns(df: DataFrame, spec: DimensionSpec) -> list[Column]:
-    """Key and attributes as NULL-free columns, so plain equality is NULL-safe equality."""
-    cols = [F.col(spec.key)]
-    for i, a in enumerate(spec.attributes):
-        cols.append(F.coalesce(F.col(a), F.lit("")).alias(f"__v{i}"))
-        cols.append(F.col(a).isNull().alias(f"__n{i}"))
-    return cols
-
-
 def updates_without_equal_version(
     target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER
 ) -> DataFrame:
     """Staged updates whose key has no open version with equal attributes.
 
-    An anti join against the distinct (key, attributes) of open versions, combined
-    map-side.
+    Joins on the key alone, so a target that is bucketed by key stays where it is.
     """
-    updates = stage.filter(is_op(spec.update_code, spec))
-    tagged = updates.select("*", *_null_safe_columns(updates, spec)[1:])
-    open_versions = current(target, spec)
-    probe = open_versions.select(*_null_safe_columns(open_versions, spec))
-    keys = probe.columns
-    return tagged.join(probe.distinct(), keys, "left_anti").select(*stage.columns)
+    pairs = _open_with_stage(target, stage, spec.update_code, spec).select(
+        F.col(f"t.{spec.key}").alias(spec.key), attributes_differ("t", "s", spec).alias("__differs")
+    )
+    equal = pairs.groupBy(spec.key).agg(F.bool_and("__differs").alias("__differs")).filter(~F.col("__differs"))
+    return stage.filter(is_op(spec.update_code, spec)).join(equal.select(spec.key), spec.key, "left_anti")
 
 
 def opened_versions(
@@ -232,9 +221,15 @@ def apply(
     stage: DataFrame,
     spec: DimensionSpec = CUSTOMER,
     start_id: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Apply one stage (one row per key) to a Type 2 table; returns the whole new table."""
+    """Apply one stage (one row per key) to a Type 2 table; returns the whole new table.
+
+    With ``buckets``, opened versions are placed as a table with so many buckets holds them.
+    """
     opened = opened_versions(target, stage, spec, start_id)
+    if buckets:
+        opened = opened.repartition(buckets, spec.key)
     return closed_or_kept(target, stage, spec).unionByName(opened.select(*spec.type2_columns))
 
 

@@ -1,6 +1,6 @@
 """Dimension jobs: initialise, apply a feed once, apply it file by file.
 
-Every job writes new table versions to a :class:`DimensionStore` and commits them
+Every job writes its tables to new folders of a :class:`DimensionStore` and records the run
 only after the write succeeded, so a failed run leaves the previous state intact.
 Validation (NULL or repeated keys) happens before anything is written.
 """
@@ -10,12 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.operators import batches, type1, type2
 from dimsmith.operators.changes import stage_changes
-from dimsmith.operators.keys import largest_id, require_unique_keys
+from dimsmith.operators.keys import require_unique_keys
 from dimsmith.sources.store import DimensionStore
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
@@ -27,41 +27,43 @@ class InitCounts:
     type2_rows: int
 
 
-def initialize(store: DimensionStore, snapshot: DataFrame, spec: DimensionSpec = CUSTOMER) -> InitCounts:
-    """Discard the store's state and seed both dimensions from ``snapshot``.
+def seed(
+    store: DimensionStore, snapshot: DataFrame, kinds: tuple[str, ...] = ("type1", "type2"), spec: DimensionSpec = CUSTOMER
+) -> int:
+    """Discard the store's state and seed the given dimensions from ``snapshot``; returns its rows.
 
     The keys are validated first; on a NULL or repeated key nothing is written.
     Surrogate ids restart at 1.
     """
     require_unique_keys(snapshot, spec)
-    t1 = type1.seed(snapshot, spec, validate=False)
-    t2 = type2.seed(snapshot, spec, validate=False)
-    store.commit("initialize", type1=t1, type2=t2, reset=True)
-    n1 = store.read("type1").count()
-    n2 = store.read("type2").count()
-    return InitCounts(snapshot.count(), n1, n2)
+    rows = snapshot.count()
+    seeds = {"type1": type1.seed, "type2": type2.seed}
+    store.commit("initialize", restart=True, size=rows, **{k: seeds[k](snapshot, spec, validate=False) for k in kinds})
+    return rows
+
 
+def initialize(store: DimensionStore, snapshot: DataFrame, spec: DimensionSpec = CUSTOMER) -> InitCounts:
+    """:func:`seed` both dimensions and count what was written."""
+    rows = seed(store, snapshot, spec=spec)
+    return InitCounts(rows, store.read("type1").count(), store.read("type2").count())
 
-def _staged(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
-    # The stage feeds several joins and a numbering step; keep it rather than
-    # aggregating the feed again for each.
-    return stage_changes(feed, spec).persist(StorageLevel.MEMORY_AND_DISK)
+
+def staged(feed: DataFrame, spec: DimensionSpec, buckets: int) -> DataFrame:
+    """The stage of ``feed``, kept for the joins that read it and placed as the dimension's buckets are."""
+    return stage_changes(feed, spec).repartition(buckets, spec.key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_type1(
     store: DimensionStore, feed: DataFrame, spec: DimensionSpec = CUSTOMER, files: list[str] | None = None
 ) -> DataFrame:
-    """Stage ``feed`` and apply it once to the committed Type 1 table.
+    """Stage ``feed`` and apply it once to the stored Type 1 table.
 
     A staged insert or update without a key fails the run before anything is
-    written.  A store without a table counts as an empty dimension.  Returns the
-    newly committed table.
+    written.  A store without a table counts as an empty dimension.  Returns the new table.
     """
-    stage = _staged(feed, spec)
+    stage = staged(feed, spec, store.buckets)
     try:
-        new = type1.apply(store.read_or_empty("type1"), stage, spec)
-        rel = store.write_version("type1", new)
-        store.record("type1", type1=rel, files=files)
+        store.commit("type1", type1=type1.apply(store.read_or_empty("type1"), stage, spec), files=files)
     finally:
         stage.unpersist()
     return store.read("type1")
@@ -70,41 +72,53 @@ def run_type1(
 def run_type2(
     store: DimensionStore, feed: DataFrame, spec: DimensionSpec = CUSTOMER, files: list[str] | None = None
 ) -> DataFrame:
-    """Stage ``feed`` and apply it once to the committed Type 2 table.
+    """Stage ``feed`` and apply it once to the stored Type 2 table.
 
-    The largest id written is observed during the write and kept in the commit,
-    so the next run numbers its versions without scanning the table.
+    Reads and writes the open versions alone: those that the run closes are added to the
+    finished ones, which stay as they are.  The next free id comes from the last run.
     """
-    stage = _staged(feed, spec)
+    stage = staged(feed, spec, store.buckets)
     try:
-        target = store.read_or_empty("type2")
-        prev = store.latest()
-        start = prev.next_id if prev and prev.next_id else largest_id(target, spec.surrogate_id) + 1
-        new = type2.apply(target, stage, spec, start)
-        seen = Observation("type2_write")
-        rel = store.write_version("type2", new.observe(seen, F.max(spec.surrogate_id).alias("top")))
-        top = seen.get.get("top")
-        store.record("type2", type2=rel, files=files, next_id=max(start, (top or 0) + 1))
+        last = store.latest()
+        new = type2.apply(store.open_versions(), stage, spec, last.next_id if last else 1, store.buckets)
+        store.commit("type2", type2=new, files=files)
     finally:
         stage.unpersist()
     return store.read("type2")
 
 
+def seed_and_apply_type1(
+    store: DimensionStore, snapshot: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOMER
+) -> DataFrame:
+    """Seed Type 1 and apply ``feed`` once; a key error in either fails before anything is written."""
+    require_unique_keys(snapshot, spec)
+    stage = stage_changes(feed, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        type1.require_no_null_key_upsert(stage, spec)
+        seed(store, snapshot, ("type1",), spec)
+        changes = stage.repartition(store.buckets, spec.key)
+        store.commit("type1", type1=type1.apply(store.read("type1"), changes, spec, check=False))
+    finally:
+        stage.unpersist()
+    return store.read("type1")
+
+
 def apply_by_file(
     store: DimensionStore,
     feed: DataFrame,
     kind: str,
     order: DataFrame | None = None,
     spec: DimensionSpec = CUSTOMER,
+    files_per_run: int | None = None,
 ) -> DataFrame:
     """One incremental run per change file, in the given order (default: by name).
 
     The result equals staging each file on its own and applying it to the previous
-    file's result, but it is computed in one pass (see
-    :mod:`dimsmith.operators.batches`) and committed once, together with the names
-    of the files applied.  Files already recorded in the store are skipped, so a
-    stopped job resumes with the files not yet applied and never applies a file
-    twice.  A Type 1 key error stops the sequence before the file that causes it.
+    file's result.  A run takes ``files_per_run`` files, or all that are left, in one pass (see
+    :mod:`dimsmith.operators.batches`) and is recorded together with their names.  Files
+    already recorded are skipped, so a stopped job resumes with the first file not yet
+    applied and never applies one twice.  A Type 1 key error stops the sequence before the
+    file that causes it.
 
     ``order`` has the columns ``source_file`` and ``__step`` (see
     :func:`batches.batches_by_name` and :func:`batches.batches_by_landing`).
@@ -112,37 +126,31 @@ def apply_by_file(
     if kind not in ("type1", "type2"):
         raise ValueError("kind must be 'type1' or 'type2'")
     order = order if order is not None else batches.batches_by_name(feed, spec.source_file)
-    done = store.applied_files()
-    if done:
-        order = order.filter(~F.col(spec.source_file).isin(done))
+    order = order.select(spec.source_file, batches.STEP).join(store.applied_files(), spec.source_file, "left_anti")
     # The order lists files, not rows: a few thousand names at most.
-    order = order.select(spec.source_file, batches.STEP).persist()
-    staged = batches.stage_per_batch(feed, order, spec.source_file, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    todo = order.orderBy(batches.STEP).collect()
+    size = files_per_run or max(len(todo), 1)
+    for at in range(0, len(todo), size):
+        if not _apply_files(store, feed, kind, todo[at : at + size], spec):
+            break
+    return store.read_or_empty(kind)
+
+
+def _apply_files(store: DimensionStore, feed: DataFrame, kind: str, files: list, spec: DimensionSpec) -> bool:
+    """Apply the listed files in one run; False if a key error stopped it before the last."""
+    order = feed.sparkSession.createDataFrame(files, f"{spec.source_file} string, {batches.STEP} int")
+    stages = batches.stage_per_batch(feed, F.broadcast(order), spec.source_file, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = store.read_or_empty(kind)
-        if kind == "type1":
-            stop = batches.first_key_error(staged, spec)
-            if stop is not None:
-                staged_ok = staged.filter(F.col(batches.STEP) < stop)
-                order = order.filter(F.col(batches.STEP) < stop)
-            else:
-                staged_ok = staged
-            new = batches.type1_apply_staged(target, staged_ok, spec)
+        stop = batches.first_key_error(stages, spec) if kind == "type1" else None
+        names = [name for name, step in files if stop is None or step < stop]
+        if kind == "type2":
+            last = store.latest()
+            rows = batches.type2_apply_staged(store.open_versions(), stages, spec, last.next_id if last else 1)
         else:
-            new = batches.type2_apply_staged(target, staged, spec)
-        names = [r[0] for r in order.orderBy(batches.STEP).collect()]
-        if not names:
-            return target
-        seen = Observation(f"{kind}_by_file")
-        top = F.max(spec.surrogate_id) if kind == "type2" else F.lit(None)
-        rel = store.write_version(kind, new.observe(seen, top.alias("top")))
-        if kind == "type1":
-            store.record("type1", type1=rel, files=names)
-        else:
-            prev = store.latest()
-            floor = prev.next_id if prev and prev.next_id else 1
-            store.record("type2", type2=rel, files=names, next_id=max(floor, (seen.get.get("top") or 0) + 1))
+            applied = stages if stop is None else stages.filter(F.col(batches.STEP) < stop)
+            rows = batches.type1_apply_staged(store.read_or_empty("type1"), applied, spec)
+        if names:
+            store.commit(kind, files=names, **{kind: rows})
+        return len(names) == len(files)
     finally:
-        staged.unpersist()
-        order.unpersist()
-    return store.read_or_empty(kind)
+        stages.unpersist()

@@ -76,12 +76,7 @@ def _store(spark: SparkSession, job: str) -> DimensionStore:
 
 def _seeded_store(spark: SparkSession, root: str, job: str, kind: str) -> DimensionStore:
     store = _store(spark, job)
-    snap = snapshot(spark, root)
-    require_unique_keys(snap)
-    if kind == "type1":
-        store.commit("initialize", type1=type1.seed(snap, validate=False), reset=True)
-    else:
-        store.commit("initialize", type2=type2.seed(snap, validate=False), reset=True)
+    jobs.seed(store, snapshot(spark, root), (kind,))
     return store
 
 
@@ -154,9 +149,8 @@ def _seed1(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd1_apply(spark: SparkSession, root: str) -> DataFrame:
-    """Seed Type 1 from the snapshot and apply the whole feed once."""
-    store = _seeded_store(spark, root, "scd1_apply", "type1")
-    return jobs.run_type1(store, feed(spark, root))
+    """Seed Type 1 from the snapshot and apply the whole feed once; a key error in either writes nothing."""
+    return jobs.seed_and_apply_type1(_store(spark, "scd1_apply"), snapshot(spark, root), feed(spark, root))
 
 
 def scd1_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -220,9 +214,12 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_apply_to_history(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole feed to the existing history; the result goes to a new location."""
-    store = _store(spark, "scd2_to_history")
-    store.commit("initialize", type2=history(spark, root), reset=True)
-    return jobs.run_type2(store, feed(spark, root))
+    target, store = history(spark, root), _store(spark, "scd2_to_history")
+    size = target.count()
+    stage = _stage(spark, root).persist()
+    store.commit("type2", type2=type2.apply(target, stage), restart=True, size=size)
+    stage.unpersist()
+    return store.read("type2")
 
 
 def scd2_rerun_same_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -454,20 +451,22 @@ def scd1_apply_with_hash(spark: SparkSession, root: str) -> DataFrame:
     require_unique_keys(snap)
     type1.require_no_null_key_upsert(stage)
     store = DimensionStore(spark, new_run_dir(spark, "scd1_hash"), type1.hashed_spec())
-    store.commit("initialize", type1=type1.with_hash(snap).select(store.spec.type1_columns), reset=True)
+    seeded = type1.with_hash(snap).select(store.spec.type1_columns)
+    store.commit("initialize", type1=seeded, restart=True, size=snap.count())
     store.commit("type1", type1=type1.apply_changed(store.read("type1"), stage))
     return store.read("type1").select(*spec.type1_columns, type1.ATTR_HASH)
 
 
 def scd2_apply_increment(spark: SparkSession, root: str) -> DataFrame:
-    """The versions that applying the feed to the existing history opens or closes.
+    """The versions that a run of the feed over the stored history opens or closes.
 
-    They are stored as a table of their own; ``type2.with_increment`` reads the whole
-    dimension from the history, which stays as it is, and this table.
+    The history is stored once.  The run adds the versions that it closes to the finished
+    ones and leaves those as they are.
     """
-    out = f"{new_run_dir(spark, 'scd2_increment')}/increment"
-    type2.increment(history(spark, root), _stage(spark, root)).write.parquet(out)
-    return spark.read.parquet(out)
+    target, store = history(spark, root), _store(spark, "scd2_increment")
+    before = store.commit("initialize", type2=target, restart=True, size=target.count())
+    jobs.run_type2(store, feed(spark, root))
+    return store.touched_versions(before)
 
 
 def scd2_sync_snapshot(spark: SparkSession, root: str) -> DataFrame:

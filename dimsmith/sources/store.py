@@ -1,193 +1,171 @@
-"""Versioned storage of dimension tables, with a commit log.
+"""Dimension tables kept between runs, as Parquet that Spark writes and no run rewrites.
 
 A store is a folder::
 
-    <root>/type1/<seq>-<attempt>/   Parquet, one folder per written version
-    <root>/type2/<seq>-<attempt>/
-    <root>/_commits/<seq>.json
+    <root>/runs/                          small Parquet table, one row per finished run
+    <root>/type1/<run>/                   the whole Type 1 table
+    <root>/type2/<run>/is_current=true/   all versions open after the run
+    <root>/type2/<run>/is_current=false/  the versions that the run closed
 
-Each run writes its tables to new version folders and only then writes the next
-commit record, which names the version of each table and the change files the
-run applied.  Readers follow the latest commit, so a run that fails part-way
-leaves the previous state intact; its half-written folder is never referenced.
-Parquet tables cannot be updated in place, and overwriting a path that is being
-read destroys it, which is why a version is never rewritten.
+A run writes its tables to new folders and then adds its row to ``runs``, which also names
+the change files that it applied.  A run that fails on the way adds no row, so the state
+before it stays.  Finished Type 2 versions are never written again: the dimension is the
+open versions of the last run and the closed ones of all runs.
 
-File-system access goes through Hadoop's ``FileSystem`` API of the session, so the
-store works on any file system the cluster reads (HDFS, object stores, local).
+Tables are bucketed by business key.  An apply joins them on that key, so Spark shuffles the
+staged changes and leaves the dimension where it is.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from dimsmith.sources.tables import is_missing
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
-
-class HadoopFS:
-    """Small wrapper over the JVM ``FileSystem`` of a path."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._root = jvm.org.apache.hadoop.fs.Path(root)
-        self._fs = self._root.getFileSystem(self._conf)
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self._path(p)))
-
-    def list_names(self, p: str) -> list[str]:
-        path = self._path(p)
-        if not self._fs.exists(path):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))
-
-    def write_text(self, p: str, text: str) -> None:
-        """Write a small new file; raises if it exists, so of two writers only one succeeds."""
-        out = self._fs.create(self._path(p), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, p: str) -> str:
-        stream = self._fs.open(self._path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+RUNS = (
+    "seq bigint, job string, type1 string, type2 string, closed_rows bigint, "
+    "next_id bigint, buckets int, files array<string>, restart boolean"
+)
+#: Customers per bucket, about, and buckets of a small table.
+BUCKET_ROWS, FEWEST_BUCKETS = 1_000_000, 8
 
 
 @dataclass
-class Commit:
-    """One committed state of the store."""
+class Run:
+    """A finished run: the folders it wrote, and what the next one needs to know."""
 
     seq: int
+    job: str
     type1: str | None = None
     type2: str | None = None
-    files: list[str] = field(default_factory=list)
-    job: str = ""
-    next_id: int | None = None
-
-    def to_json(self) -> str:
-        return json.dumps(self.__dict__, sort_keys=True)
+    closed_rows: int = 0
+    next_id: int = 1
+    buckets: int = FEWEST_BUCKETS
+    files: list[str] | None = None
+    restart: bool = False
 
 
 class DimensionStore:
-    """Type 1 and Type 2 tables of one dimension, versioned under ``root``."""
+    """Type 1 and Type 2 tables of one dimension below ``root``, written by one job at a time."""
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec = CUSTOMER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
-        self.fs = HadoopFS(spark, self.root)
-        self._log: list[Commit] | None = None
-
-    # ---- log ---------------------------------------------------------------
-    def commits(self) -> list[Commit]:
-        """Committed states in order.  A record cut short by a crash counts as not committed."""
-        if self._log is None:
-            self._log, self._last_seq = [], 0
-            for name in self.fs.list_names(f"{self.root}/_commits"):
-                if name.endswith(".json"):
-                    self._last_seq = int(name.removesuffix(".json"))
-                    text = self.fs.read_text(f"{self.root}/_commits/{name}")
-                    if text.endswith("}"):
-                        self._log.append(Commit(**json.loads(text)))
-        return self._log
-
-    def latest(self) -> Commit | None:
-        log = self.commits()
-        return log[-1] if log else None
-
-    def applied_files(self) -> list[str]:
-        """Change files applied since the last reset, in the order they were applied."""
-        out: list[str] = []
-        for c in self.commits():
-            if c.job == "initialize":
-                out = []
-            out.extend(c.files)
-        return out
-
-    def _commit(self, commit: Commit) -> Commit:
-        self.fs.write_text(f"{self.root}/_commits/{commit.seq:08d}.json", commit.to_json())
-        self.commits().append(commit)
-        self._last_seq = commit.seq
-        return commit
-
-    # ---- tables ------------------------------------------------------------
-    def next_seq(self) -> int:
-        self.commits()
-        return self._last_seq + 1
-
-    def write_version(self, kind: str, df: DataFrame) -> str:
-        """Write ``df`` as a not yet committed version of ``kind``.
-
-        Each attempt has a folder of its own, so what a failed run left is never in the way.
-        """
-        rel = f"{kind}/{self.next_seq():08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
-        return rel
-
-    def path_of(self, rel: str) -> str:
-        return rel if "://" in rel or rel.startswith("/") else f"{self.root}/{rel}"
+        self._runs: list[Run] | None = None
 
-    def read(self, kind: str) -> DataFrame:
-        """The committed version of ``type1`` or ``type2``."""
-        c = self.latest()
-        rel = getattr(c, kind) if c else None
-        if rel is None:
-            raise LookupError(f"{self.root} holds no committed {kind} table")
-        schema = self.spec.type1_schema if kind == "type1" else self.spec.type2_schema
-        return self.spark.read.schema(schema).parquet(self.path_of(rel))
+    # ---- runs ----------------------------------------------------------------
+    def _read_runs(self) -> list[Run]:
+        try:
+            rows = self.spark.read.schema(RUNS).parquet(f"{self.root}/runs").orderBy("seq").collect()
+        except AnalysisException as err:
+            if is_missing(err):
+                return []
+            raise
+        runs = [Run(**row.asDict()) for row in rows]
+        start = max((i for i, run in enumerate(runs) if run.restart), default=0)
+        return runs[start:]
+
+    def runs(self) -> list[Run]:
+        """Finished runs in order, from the last restart on."""
+        if self._runs is None:
+            self._runs = self._read_runs()
+        return self._runs
+
+    def latest(self) -> Run | None:
+        return self.runs()[-1] if self.runs() else None
+
+    def applied_files(self) -> DataFrame:
+        """Names of the change files applied since the last restart."""
+        names = [(name,) for run in self.runs() for name in run.files or []]
+        return self.spark.createDataFrame(names, f"{self.spec.source_file} string")
+
+    @property
+    def buckets(self) -> int:
+        last = self.latest()
+        return last.buckets if last else FEWEST_BUCKETS
+
+    # ---- reading ---------------------------------------------------------------
+    def _table(self, folder: str, kind: str) -> DataFrame:
+        """The table in ``folder``, read through the catalog, which knows its buckets."""
+        name = f"dimsmith_{folder.rpartition('/')[2]}"
+        if not self.spark.catalog.tableExists(name):
+            spec, schema = self.spec, self.spec.type1_schema if kind == "type1" else self.spec.type2_schema
+            columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in schema)
+            parts = f"PARTITIONED BY ({spec.is_current})" if kind == "type2" else ""
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet {parts} "
+                f"CLUSTERED BY ({spec.key}) SORTED BY ({spec.key}) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{folder}'"
+            )
+            if parts:
+                self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name)
+
+    def _last(self, kind: str) -> str | None:
+        return next((folder for run in reversed(self.runs()) if (folder := getattr(run, kind))), None)
+
+    def open_versions(self) -> DataFrame:
+        """Type 2 versions that are open after the last run."""
+        folder = self._last("type2")
+        if folder is None:
+            return self.spark.createDataFrame([], self.spec.type2_schema)
+        return self._table(folder, "type2").filter(F.col(self.spec.is_current)).select(*self.spec.type2_columns)
+
+    def closed_versions(self, after: int = 0) -> DataFrame:
+        """Type 2 versions that runs later than number ``after`` closed, in one scan."""
+        spec = self.spec
+        closing = [run for run in self.runs() if run.seq > after and run.closed_rows]
+        paths = [f"{self.root}/{run.type2}/{spec.is_current}=false" for run in closing]
+        if not paths:
+            return self.spark.createDataFrame([], spec.type2_schema)
+        schema = spec.type2_schema
+        stored = type(schema)([f for f in schema if f.name != spec.is_current])
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        return rows.withColumn(spec.is_current, F.lit(False)).select(*spec.type2_columns)
+
+    def touched_versions(self, before: Run) -> DataFrame:
+        """Versions opened or closed since the run ``before``, as they are now, with their ``change``."""
+        opened = self.open_versions().filter(F.col(self.spec.surrogate_id) >= before.next_id)
+        closed = self.closed_versions(before.seq)
+        return closed.withColumn("change", F.lit("closed")).unionByName(opened.withColumn("change", F.lit("opened")))
 
     def read_or_empty(self, kind: str) -> DataFrame:
-        """The committed version, or an empty table where nothing has been committed yet."""
-        last = self.latest()
-        if last is None or getattr(last, kind) is None:
-            schema = self.spec.type1_schema if kind == "type1" else self.spec.type2_schema
-            return self.spark.createDataFrame([], schema)
-        return self.read(kind)
+        """The whole ``type1`` or ``type2`` table, empty where no run has written one."""
+        if kind == "type2":
+            return self.open_versions().unionByName(self.closed_versions())
+        folder = self._last("type1")
+        if folder is None:
+            return self.spark.createDataFrame([], self.spec.type1_schema)
+        return self._table(folder, "type1")
 
-    def record(
-        self,
-        job: str,
-        type1: str | None = None,
-        type2: str | None = None,
-        files: list[str] | None = None,
-        next_id: int | None = None,
-        reset: bool = False,
-    ) -> Commit:
-        """Commit written versions (or existing table paths) as the new state.
+    def read(self, kind: str) -> DataFrame:
+        """The whole ``type1`` or ``type2`` table; raises where no run has written one."""
+        if self._last(kind) is None:
+            raise LookupError(f"{self.root} holds no {kind} table")
+        return self.read_or_empty(kind)
 
-        Tables not given keep their committed version, unless ``reset`` is set, in
-        which case the state starts from nothing.
+    # ---- writing ---------------------------------------------------------------
+    def write_table(self, kind: str, rows: DataFrame, buckets: int | None = None) -> tuple[str, dict]:
+        """Write ``rows`` to a new folder that no run names yet; returns it with counts of the rows.
+
+        For Type 2 the rows are all open versions and those that the run closes.
         """
-        prev = None if reset else self.latest()
-        return self._commit(
-            Commit(
-                seq=self.next_seq(),
-                type1=type1 if type1 is not None else (prev.type1 if prev else None),
-                type2=type2 if type2 is not None else (prev.type2 if prev else None),
-                files=list(files or []),
-                job=job,
-                next_id=next_id if next_id is not None else (prev.next_id if prev else None),
-            )
-        )
+        spec, folder = self.spec, f"{kind}/{uuid.uuid4().hex}"
+        counts = [F.count(F.lit(1)).alias("rows")]
+        if kind == "type2":
+            counts += [F.count_if(~F.col(spec.is_current)).alias("closed"), F.max(spec.surrogate_id).alias("top")]
+        seen = Observation()
+        writer = rows.observe(seen, *counts).write.format("parquet").option("path", f"{self.root}/{folder}")
+        if kind == "type2":
+            writer = writer.partitionBy(spec.is_current)
+        writer.bucketBy(buckets or self.buckets, spec.key).sortBy(spec.key).saveAsTable(f"dimsmith_{folder.rpartition('/')[2]}")
+        return folder, seen.get
 
     def commit(
         self,
@@ -195,10 +173,30 @@ class DimensionStore:
         type1: DataFrame | None = None,
         type2: DataFrame | None = None,
         files: list[str] | None = None,
-        next_id: int | None = None,
-        reset: bool = False,
-    ) -> Commit:
-        """Write the given tables as new versions, then record them in one commit."""
-        t1 = self.write_version("type1", type1) if type1 is not None else None
-        t2 = self.write_version("type2", type2) if type2 is not None else None
-        return self.record(job, t1, t2, files, next_id, reset)
+        restart: bool = False,
+        size: int | None = None,
+    ) -> Run:
+        """Write the given tables, then record them as one finished run.
+
+        ``type2`` holds the open versions and those closed by this run.  With ``restart`` nothing
+        written before counts any more; ``size`` is then about the number of keys to come, from
+        which the number of buckets follows.  Raises if another run has finished meanwhile.
+        """
+        before = None if restart else self.latest()
+        run = Run(seq=self.runs()[-1].seq + 1 if self.runs() else 1, job=job, files=files or [], restart=restart)
+        if before:
+            run.next_id, run.buckets = before.next_id, before.buckets
+        elif size:
+            run.buckets = max(FEWEST_BUCKETS, -(-size // BUCKET_ROWS))
+        if type1 is not None:
+            run.type1, _ = self.write_table("type1", type1, run.buckets)
+        if type2 is not None:
+            run.type2, counts = self.write_table("type2", type2, run.buckets)
+            run.closed_rows = counts["closed"]
+            run.next_id = max(run.next_id, (counts["top"] or 0) + 1)
+        known = [r.seq for r in self.runs()]
+        if [r.seq for r in self._read_runs()] != known:
+            raise RuntimeError(f"another run has finished in {self.root} since this one started")
+        self.spark.createDataFrame([asdict(run)], RUNS).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+        self._runs = [run] if restart else [*self.runs(), run]
+        return run

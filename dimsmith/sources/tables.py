@@ -25,7 +25,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
@@ -71,7 +71,7 @@ def read_typed_parquet(spark: SparkSession, path: str, schema: T.StructType) ->
     try:
         found = spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as err:
-        if _is_missing(err):
+        if is_missing(err):
             return spark.createDataFrame([], schema)
         raise
     have = {f.name: f.dataType for f in found.schema.fields}
@@ -166,7 +166,7 @@ def read_change_csv(
     try:
         df = _csv(spark, schema, line_breaks).option("pathGlobFilter", pattern).csv(folder)
     except AnalysisException as err:
-        if _is_missing(err):
+        if is_missing(err):
             return spark.createDataFrame([], spec.feed_schema)
         raise
     if not with_log_columns:
