@@ -12,11 +12,10 @@ share of the feed is reduced to one row per input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import change_order, newest_first
-from dimsmith.operators.prefix import running_sum_by_key
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
@@ -39,16 +38,20 @@ def stage_changes(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
 def rank_changes(feed: DataFrame, spec: DimensionSpec = CUSTOMER, rank_col: str = "rn") -> DataFrame:
     """Every feed row with its 1-based position among its key's rows, newest first.
 
-    A window partitioned by key would send all rows of a hot key to one task.
-    Instead the rank is a running count over (newest-first order, row tag) from
-    :func:`dimsmith.operators.prefix.running_sum_by_key`, which splits a hot key,
-    and even a pile of identical copies, over several partitions.
+    A window over a whole key would send all rows of a hot key to one task.  Rows are
+    numbered within each hour of a key instead, and a count of the key's rows per hour
+    says how many newer ones there are.  The feed is shuffled once, on key and hour; the
+    counts have one row for each hour in which a key changed.
     """
-    tag = "__tag"
-    order = newest_first(spec) + [F.col(tag).asc()]
-    ones = feed.withColumn(tag, F.monotonically_increasing_id()).withColumn("__one", F.lit(1))
-    ranked = running_sum_by_key(ones, spec.key, order, "__one", rank_col)
-    return ranked.select(*feed.columns, F.col(rank_col).cast("int").alias(rank_col))
+    time = F.col(spec.event_time)
+    sliced = feed.withColumn("__slice", F.struct(F.col(spec.key).alias("key"), F.to_date(time).alias("day"), F.hour(time).alias("hour")))
+    newer_hours = Window.partitionBy("__slice.key").orderBy(F.col("__slice.day").desc_nulls_last(), F.col("__slice.hour").desc())
+    newer = F.sum("__rows").over(newer_hours.rowsBetween(Window.unboundedPreceding, -1))
+    counts = sliced.groupBy("__slice").agg(F.count(F.lit(1)).alias("__rows")).select("__slice", newer.alias("__newer"))
+    place = F.row_number().over(Window.partitionBy("__slice").orderBy(*newest_first(spec)))
+    # A struct equals another with NULL in the same fields, so changes without key or time find their counts.
+    ranked = sliced.withColumn("__place", place).join(counts, "__slice")
+    return ranked.select(*feed.columns, (F.col("__place") + F.coalesce("__newer", F.lit(0))).cast("int").alias(rank_col))
 
 
 def changes_from_snapshot(

@@ -17,6 +17,7 @@ from dimsmith.operators import batches, type1, type2
 from dimsmith.operators.changes import stage_changes
 from dimsmith.operators.keys import require_unique_keys
 from dimsmith.sources.store import DimensionStore
+from dimsmith.sources.tables import read_change_csv, read_snapshot_csv
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
 
@@ -87,20 +88,55 @@ def run_type2(
     return store.read("type2")
 
 
-def seed_and_apply_type1(
-    store: DimensionStore, snapshot: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOMER
-) -> DataFrame:
-    """Seed Type 1 and apply ``feed`` once; a key error in either fails before anything is written."""
+def seed_and_apply(
+    store: DimensionStore,
+    snapshot: DataFrame,
+    feed: DataFrame,
+    kinds: tuple[str, ...] = ("type1", "type2"),
+    spec: DimensionSpec = CUSTOMER,
+) -> None:
+    """Seed the given dimensions from ``snapshot`` and apply ``feed`` once to each.
+
+    The feed is staged once.  A key error in the snapshot, or in the stage if Type 1 is among
+    the dimensions, fails before anything is written.
+    """
     require_unique_keys(snapshot, spec)
     stage = stage_changes(feed, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        type1.require_no_null_key_upsert(stage, spec)
-        seed(store, snapshot, ("type1",), spec)
-        changes = stage.repartition(store.buckets, spec.key)
-        store.commit("type1", type1=type1.apply(store.read("type1"), changes, spec, check=False))
+        if "type1" in kinds:
+            type1.require_no_null_key_upsert(stage, spec)
+        seed(store, snapshot, kinds, spec)
+        changes, new = stage.repartition(store.buckets, spec.key), {}
+        if "type1" in kinds:
+            new["type1"] = type1.apply(store.read("type1"), changes, spec, check=False)
+        if "type2" in kinds:
+            new["type2"] = type2.apply(store.open_versions(), changes, spec, store.latest().next_id, store.buckets)
+        store.commit("apply", **new)
     finally:
         stage.unpersist()
-    return store.read("type1")
+
+
+def load_csv(
+    store: DimensionStore,
+    snapshot: str,
+    changes: str,
+    pattern: str = "customers_cdc*.csv",
+    null: str = "",
+    spec: DimensionSpec = CUSTOMER,
+) -> None:
+    """The whole load from delivered CSV files: seed both dimensions and apply all changes to each.
+
+    ``snapshot`` is the source export and ``changes`` the folder whose files named like ``pattern``
+    hold the change log, each with a header.  A file whose columns differ, a value that does not
+    parse and a key error fail the load before either dimension is written.
+    """
+    spark = store.spark
+    export = read_snapshot_csv(spark, snapshot, spec, line_breaks=True, null=null).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed = read_change_csv(spark, changes, pattern, spec, with_log_columns=True, line_breaks=True, null=null)
+        seed_and_apply(store, export, feed, spec=spec)
+    finally:
+        export.unpersist()
 
 
 def apply_by_file(
@@ -126,7 +162,7 @@ def apply_by_file(
     if kind not in ("type1", "type2"):
         raise ValueError("kind must be 'type1' or 'type2'")
     order = order if order is not None else batches.batches_by_name(feed, spec.source_file)
-    order = order.select(spec.source_file, batches.STEP).join(store.applied_files(), spec.source_file, "left_anti")
+    order = order.select(spec.source_file, batches.STEP).join(store.applied_files(kind), spec.source_file, "left_anti")
     # The order lists files, not rows: a few thousand names at most.
     todo = order.orderBy(batches.STEP).collect()
     size = files_per_run or max(len(todo), 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.operators import feed as feed_ops
@@ -70,6 +70,15 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
     return stage_feed(feed(spark, root))
 
 
+def _kept_stage(spark: SparkSession, root: str) -> DataFrame:
+    """The stage, written once for jobs that read it several times; logs its size."""
+    out, seen = f"{new_run_dir(spark, 'stage')}/stage", Observation()
+    stage = _stage(spark, root)
+    stage.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(out)
+    log.info("staged %d changes", seen.get["rows"])
+    return spark.read.schema(stage.schema).parquet(out)
+
+
 def _store(spark: SparkSession, job: str) -> DimensionStore:
     return DimensionStore(spark, new_run_dir(spark, job))
 
@@ -96,9 +105,7 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_changes(spark: SparkSession, root: str) -> DataFrame:
     """The latest change per customer over the whole feed; logs the staged count."""
-    stage = _stage(spark, root)
-    log.info("staged %d changes", stage.count())
-    return stage
+    return _kept_stage(spark, root)
 
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +157,9 @@ def _seed1(spark: SparkSession, root: str) -> DataFrame:
 
 def scd1_apply(spark: SparkSession, root: str) -> DataFrame:
     """Seed Type 1 from the snapshot and apply the whole feed once; a key error in either writes nothing."""
-    return jobs.seed_and_apply_type1(_store(spark, "scd1_apply"), snapshot(spark, root), feed(spark, root))
+    store = _store(spark, "scd1_apply")
+    jobs.seed_and_apply(store, snapshot(spark, root), feed(spark, root), ("type1",))
+    return store.read("type1")
 
 
 def scd1_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -208,17 +217,16 @@ def dimension_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
     """Seed Type 2 from the snapshot and apply the whole feed once."""
-    store = _seeded_store(spark, root, "scd2_apply", "type2")
-    return jobs.run_type2(store, feed(spark, root))
+    store = _store(spark, "scd2_apply")
+    jobs.seed_and_apply(store, snapshot(spark, root), feed(spark, root), ("type2",))
+    return store.read("type2")
 
 
 def scd2_apply_to_history(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole feed to the existing history; the result goes to a new location."""
     target, store = history(spark, root), _store(spark, "scd2_to_history")
     size = target.count()
-    stage = _stage(spark, root).persist()
-    store.commit("type2", type2=type2.apply(target, stage), restart=True, size=size)
-    stage.unpersist()
+    store.commit("type2", type2=type2.apply(target, _kept_stage(spark, root)), restart=True, size=size)
     return store.read("type2")
 
 
@@ -273,16 +281,16 @@ def scd2_close_deleted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_open_updated(spark: SparkSession, root: str) -> DataFrame:
-    return type2.open_updated(history(spark, root), _stage(spark, root))
+    return type2.open_updated(history(spark, root), _kept_stage(spark, root))
 
 
 def scd2_open_inserted(spark: SparkSession, root: str) -> DataFrame:
-    return type2.open_inserted(history(spark, root), _stage(spark, root))
+    return type2.open_inserted(history(spark, root), _kept_stage(spark, root))
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the versions an apply to the existing history opens, with their op."""
-    opened = type2.opened_versions(history(spark, root), _stage(spark, root))
+    opened = type2.opened_versions(history(spark, root), _kept_stage(spark, root))
     return opened.select(spec.key, spec.op, spec.surrogate_id)
 
 
@@ -417,7 +425,7 @@ def scd2_safe_replay(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole feed to the existing history with replay safeguards."""
     from dimsmith.operators.replay import safe_apply
 
-    return safe_apply(history(spark, root), _stage(spark, root))
+    return safe_apply(history(spark, root), _kept_stage(spark, root))
 
 
 def scd2_full_history(spark: SparkSession, root: str) -> DataFrame:
@@ -437,6 +445,13 @@ def _both_dimensions(type1_rows: DataFrame, type2_rows: DataFrame) -> DataFrame:
     return both.select("dimension", *spec.type2_columns)
 
 
+def load_from_csv(spark: SparkSession, snapshot_file: str, change_folder: str, null: str = "") -> DataFrame:
+    """Both dimensions loaded from a CSV export and a folder of CSV change files, as :func:`jobs.load_csv` does."""
+    store = _store(spark, "csv_load")
+    jobs.load_csv(store, snapshot_file, change_folder, null=null)
+    return _both_dimensions(store.read("type1"), store.read("type2"))
+
+
 def dimensions_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """Both dimensions built from the change feed alone, starting with empty tables."""
     store = _store(spark, "from_feed")
@@ -447,7 +462,7 @@ def dimensions_from_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def scd1_apply_with_hash(spark: SparkSession, root: str) -> DataFrame:
     """Type 1 with a stored hash of the attributes, leaving customers with an equal hash untouched."""
-    snap, stage = snapshot(spark, root), _stage(spark, root)
+    snap, stage = snapshot(spark, root), _kept_stage(spark, root)
     require_unique_keys(snap)
     type1.require_no_null_key_upsert(stage)
     store = DimensionStore(spark, new_run_dir(spark, "scd1_hash"), type1.hashed_spec())

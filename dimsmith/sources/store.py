@@ -81,9 +81,9 @@ class DimensionStore:
     def latest(self) -> Run | None:
         return self.runs()[-1] if self.runs() else None
 
-    def applied_files(self) -> DataFrame:
-        """Names of the change files applied since the last restart."""
-        names = [(name,) for run in self.runs() for name in run.files or []]
+    def applied_files(self, kind: str) -> DataFrame:
+        """Names of the change files applied to the ``type1`` or ``type2`` table since the last restart."""
+        names = [(name,) for run in self.runs() if getattr(run, kind) for name in run.files or []]
         return self.spark.createDataFrame(names, f"{self.spec.source_file} string")
 
     @property

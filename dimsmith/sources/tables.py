@@ -9,6 +9,10 @@ are plain ``spark.read`` calls.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -16,6 +20,10 @@ from pyspark.sql.utils import AnalysisException
 from dimsmith.spec import CUSTOMER, FILES_SCHEMA, DimensionSpec
 
 
+#: Tasks that check the schemas of a table's files, at most.
+FILE_TASKS = 64
+
+
 class SchemaMismatch(ValueError):
     """The files' columns do not match the fixed schema of the table."""
 
@@ -41,24 +49,44 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
     return False
 
 
+def _arrow_columns(uri: str) -> set[str]:
+    """Names of the columns of a Parquet file, from its footer."""
+    from pyarrow import fs, parquet
+
+    if uri.startswith("file:"):
+        system, path = fs.LocalFileSystem(), "/" + unquote(uri.removeprefix("file:")).lstrip("/")
+    else:
+        system, path = fs.FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        return set(parquet.read_schema(file).names)
+
+
 def _missing_in_some_file(found: DataFrame, wanted: set[str]) -> set[str]:
     """Columns that a single file lacks; a merged schema would fill them with NULL.
 
-    Reads the footer of each file, which holds its schema.
+    Tasks read the schemas of the files and return the missing names alone.  Where Arrow cannot
+    open a file, Spark reads its schema.
     """
-    jvm = found.sparkSession._jvm
-    conf = found.sparkSession._jsc.hadoopConfiguration()
-    missing: set[str] = set()
-    for name in found.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
-        )
-        try:
-            schema = reader.getFileMetaData().getSchema()
-            missing |= {column for column in wanted if not schema.containsField(column)}
-        finally:
-            reader.close()
+    spark, files = found.sparkSession, found.inputFiles()
+    if len(files) < 2:
+        return set()  # the merged schema is that of the only file
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lacking = set()
+            for uri in batch.uri:
+                try:
+                    lacking |= {(column, None) for column in wanted - _arrow_columns(uri)}
+                except (OSError, ValueError):
+                    lacking.add((None, uri))
+            yield pd.DataFrame(sorted(lacking, key=repr), columns=["missing", "unread"], dtype=object)
+
+    listed = spark.createDataFrame([(uri,) for uri in files], "uri string").repartition(min(len(files), FILE_TASKS))
+    rows = listed.mapInPandas(task, "missing string, unread string").distinct().collect()
+    missing = {row.missing for row in rows if row.missing}
+    for row in rows:
+        if row.unread:
+            missing |= wanted - set(spark.read.parquet(row.unread).columns)
     return missing
 
 
@@ -120,9 +148,10 @@ def read_files_register(spark: SparkSession, path: str) -> DataFrame:
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def _csv(spark: SparkSession, schema: T.StructType, line_breaks: bool):
+def _csv(spark: SparkSession, schema: T.StructType, line_breaks: bool, null: str):
     """Reader of ordinary CSV: a quote inside quoted text is doubled.
 
+    ``null`` is the text that stands for NULL; if it is empty, empty text reads as NULL too.
     ``line_breaks`` allows line breaks in quoted text; Spark then reads each file in one task.
     """
     return (
@@ -133,15 +162,16 @@ def _csv(spark: SparkSession, schema: T.StructType, line_breaks: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", line_breaks)
+        .option("nullValue", null)
         .option("timestampNTZFormat", _TS_FORMAT)
     )
 
 
 def read_snapshot_csv(
-    spark: SparkSession, path: str, spec: DimensionSpec = CUSTOMER, line_breaks: bool = False
+    spark: SparkSession, path: str, spec: DimensionSpec = CUSTOMER, line_breaks: bool = False, null: str = ""
 ) -> DataFrame:
     """A snapshot export as CSV with a header; a value that does not parse raises."""
-    return _csv(spark, spec.snapshot_schema, line_breaks).csv(path)
+    return _csv(spark, spec.snapshot_schema, line_breaks, null).csv(path)
 
 
 def read_change_csv(
@@ -151,6 +181,7 @@ def read_change_csv(
     spec: DimensionSpec = CUSTOMER,
     with_log_columns: bool = False,
     line_breaks: bool = False,
+    null: str = "",
 ) -> DataFrame:
     """All change files in ``folder`` whose name matches ``pattern``, as one typed frame.
 
@@ -164,7 +195,7 @@ def read_change_csv(
 
     schema = spec.feed_schema if with_log_columns else spec.stage_schema
     try:
-        df = _csv(spark, schema, line_breaks).option("pathGlobFilter", pattern).csv(folder)
+        df = _csv(spark, schema, line_breaks, null).option("pathGlobFilter", pattern).csv(folder)
     except AnalysisException as err:
         if is_missing(err):
             return spark.createDataFrame([], spec.feed_schema)

@@ -96,7 +96,7 @@ class DimensionSink:
             order = self.order.filter(F.col(spec.source_file).isin([d["source_file"] for d in deliveries]))
             jobs.apply_by_file(self.store, rows, self.kind, order=order, spec=spec)
             if self.kind == "type1":
-                if order.join(self.store.applied_files(), spec.source_file, "left_anti").head(1):
+                if order.join(self.store.applied_files(self.kind), spec.source_file, "left_anti").head(1):
                     raise KeyViolation(f"micro-batch {batch_id}: {KEY_ERROR_STOP} ({spec.key} is NULL)")
         finally:
             rows.unpersist()

@@ -21,3 +21,18 @@ def test_query_matches_reference_sql(spark, name, scale):
     got = rows_of_spark(got_df, cols)
     want = rows_of_duck(duck(root), BY_QUERY[name], cols)
     assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize(
+    "name, order",
+    [("sort_by_key", ["customer_id"]), ("sort_history", ["customer_id", "effective_from"]), ("sort_changes", ["change_ts"])],
+)
+def test_listings_come_in_order(spark, sf01, name, order):
+    rows = [tuple((r[c] is None, r[c]) for c in order) for r in FUNCS[name](spark, sf01).collect()]
+    assert len(rows) > 1_000 and all(a[i][0] < b[i][0] or a[i] == b[i] or (not b[i][0] and a[i][1] <= b[i][1])
+                                     for a, b in zip(rows, rows[1:]) for i in [first_difference(a, b)])
+
+
+def first_difference(a: tuple, b: tuple) -> int:
+    """Place of the first column in which two rows differ, or the last one."""
+    return next((i for i in range(len(a)) if a[i] != b[i]), len(a) - 1)

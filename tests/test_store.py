@@ -116,7 +116,7 @@ def test_a_missing_key_in_the_feed_writes_no_table(spark, sf001):
     store = DimensionStore(spark, new_run_dir(spark, "no-key"))
     bad = w.feed(spark, sf001).filter("op = 'I'").limit(1).withColumn(CUSTOMER.key, F.lit(None).cast("bigint"))
     with pytest.raises(KeyViolation):
-        jobs.seed_and_apply_type1(store, w.snapshot(spark, sf001), bad)
+        jobs.seed_and_apply(store, w.snapshot(spark, sf001), bad)
     assert not files_below(store.root) and store.latest() is None
 
 
