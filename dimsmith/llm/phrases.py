@@ -33,7 +33,7 @@ LONGEST, LEAST, BEST = 3, 10, 2_000
 SHARE = 50
 SCALE = 1_000_000
 #: Bytes of text that make a shard, and bits of the table of phrases that may be frequent.
-SHARD_BYTES, TABLE_BITS = 8 << 20, 1 << 27
+SHARD_BYTES, TABLE_BITS = 3 << 20, 1 << 27
 
 STOP = b"."
 #: Cuts between pieces of text: punctuation and line ends.
@@ -84,7 +84,7 @@ class PhraseIndex:
     def __init__(self, lang: str, words: pa.Array, before: np.ndarray):
         self.lang, self.words = lang, words
         #: For each row the row of the suffix that starts one word later, and the row's first word.
-        self.next = np.argsort(before, kind="stable")
+        self.next = np.argsort(before, kind="stable").astype(np.int32)
         self.first = before[self.next]
 
     def single(self) -> Phrases:
@@ -103,7 +103,7 @@ class PhraseIndex:
         new = np.ones(len(at), bool)
         new[1:] = (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])
         start = np.flatnonzero(new)
-        found = np.full(len(row), -1)
+        found = np.full(len(row), -1, np.int32)
         found[at] = np.cumsum(new) - 1
         head, rest = row[at[start]], rest[start]
         mixed = (phrases.hash[head] ^ (phrases.hash[rest] >> np.uint64(31))) * MIX + phrases.hash[rest]
