@@ -37,7 +37,7 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
 PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"
 #: Characters that Arrow takes for white space, but the tokenizer does not.
-UNSURE_SPACE = re.compile("[\x1c-\x1f]")
+UNSURE_SPACE = "[\x1c-\x1f]"
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -56,12 +56,13 @@ class WordIds:
 
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts with white space that Arrow sees otherwise, or with a mark like an end of text, are encoded whole.
+        self.whole = "|".join([UNSURE_SPACE, *marks])
         between = self.encode(self.BETWEEN)
         self.between = between[0] if len(between) == 1 else None
         # For lower-case words of one kind of character, which need no rules to part them.
         self.simple = Tokenizer.from_file(tokenizer_path)
-        self.simple.encode_special_tokens = True
         self.simple.normalizer = normalizers.Sequence([])
         self.simple.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -122,10 +123,10 @@ class WordIds:
         yield from self._of_group(group)
 
     def _of_group(self, texts: list[str]) -> Iterator[bytes]:
-        unsure = [bool(UNSURE_SPACE.search(text)) for text in texts]
-        split = pc.utf8_split_whitespace(
-            pa.array(["" if alone else text for text, alone in zip(texts, unsure, strict=True)], pa.string())
-        )
+        table = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(table, self.whole, ignore_case=True)
+        split = pc.utf8_split_whitespace(pc.if_else(whole, "", table))
+        unsure = whole.to_pylist()
         places = split.flatten().dictionary_encode()
         words = places.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:

@@ -68,7 +68,7 @@ def test_mixed_documents_come_in_mixed_order(spark):
 
 def test_pieces_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [None, "", "Hi there!!! it's 5€ now", "a\x1cb  c\x85d", "long words " * 3000, "x" * 5000] + ["some text %d" % i for i in range(200)]
+    texts = [None, "", "Hi there!!! it's 5€ now", "a\x1cb  c\x85d", "long words " * 3000, "x" * 5000, "a<|endoftext|>b <|StartOfText|> <|startoftext|>"] + ["some text %d" % i for i in range(200)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no key", 1)], "doc_id long, text string, start int")
     pieces = packing.pack(docs.coalesce(1), path).collect()
     from tokenizers import Tokenizer
