@@ -89,6 +89,19 @@ def test_near_duplicates_meet_within_a_large_template_group(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_near_duplicates_find_groups_around_a_template(spark):
+    # Made-up texts of 115 runs: 100 of a template, 4 of a group of 30 texts and 11 of their own.
+    rng = random.Random(18)
+    template = words(rng, 104)
+    rows = []
+    for i in range(20):
+        shared = ["group%d-%d" % (i, n) for n in range(4)]
+        rows += [(30 * i + j, " ".join(template + shared + ["own%d-%d-%d" % (i, j, n) for n in range(11)]), "", 0) for j in range(30)]
+    rng.shuffle(rows)
+    found = near_dedup.find_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 30 for i in range(600)}
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3), (3, 2), (500, 120)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
