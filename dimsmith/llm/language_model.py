@@ -7,8 +7,7 @@ bytes, and a word is found among the successors of its context alone.
 
 Each level is counted from the whole corpus: tasks count what they read, send sorted blocks
 of entries and counts to the part of the level that they belong to, and each part is written
-as files of its own.  A longer n-gram counts only if its context is in the trie.  Entries seen
-once are not stored; their share is passed on to the shorter context like the discount.
+as files of its own.  The number of parts grows with the corpus, so that each stays small.
 
 The probability of a word interpolates all orders: the discounted share after the longest
 context plus that context's remainder times the probability after the next shorter one.  The
@@ -34,7 +33,6 @@ from dimsmith.llm.labels import held_out
 from dimsmith.llm.scratch import file_system, new_folder, written
 
 ORDER = 3
-LEAST_COUNT = 2
 DISCOUNT = 0.6
 #: Added to each word's count, and to that of all unseen words together.
 ADDED = 0.1
@@ -43,6 +41,8 @@ STEPS = 8_000
 UNKNOWN = 0xFFFFFFFF
 #: Characters of text, or entries, that a task handles at once.
 GROUP_CHARS, GROUP_ENTRIES = 1 << 22, 1 << 21
+#: Tokens of the corpus for each part of a level, about and at most.
+PART_TOKENS = 1 << 23
 HELD_OUT = (10, 0)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLOCKS = "part long, numbers binary, counts binary"
@@ -227,8 +227,6 @@ def write_level(blocks: DataFrame, folder: str, bounds: np.ndarray, contexts: in
             after = int(bounds[part + 1]) if part + 1 < len(bounds) else contexts
             context = (numbers // np.uint64(stride)).astype(np.int64) - first
             sums = np.bincount(context, counts, after - first)
-            kept = counts >= LEAST_COUNT
-            numbers, context, counts = numbers[kept], context[kept], counts[kept]
             share = (counts - DISCOUNT) / sums[context]
             rest = 1 - np.bincount(context, share, after - first)
             values = {"share": stored(share), "rest": stored(np.clip(rest, 1e-8, 1))}
@@ -333,7 +331,9 @@ def build_trie(docs: DataFrame, order: int = ORDER) -> tuple[Trie, DataFrame]:
     coded = written(docs.select("key", "learn", "text").mapInArrow(encode, "key long, learn boolean, ids binary"), "word-ids")
     while len(trie.levels) < order:
         contexts = trie.levels[-1].size
-        bounds = even_bounds(contexts, parts)
+        if contexts * trie.stride >= 1 << 64:
+            raise ValueError(f"{contexts} contexts of {trie.stride} words each do not fit into 64-bit numbers")
+        bounds = even_bounds(contexts, max(parts, trie.levels[0].total // PART_TOKENS))
 
         def count_entries(batches: Iterator[pa.RecordBatch], trie=trie, bounds=bounds) -> Iterator[pa.RecordBatch]:
             return counted((trie.extensions(i, n) for _, i, n in id_groups(batches)), bounds, trie.stride)
@@ -367,8 +367,8 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Scores every row of ``key, learn, text`` by a model of those with ``learn`` set.
 
     Returns ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words alone)
-    and ``score``, both as base-10 logarithms.  A null or empty text is its end mark.  Keys may
-    be null or repeat.  Without any row to learn from all words are unknown.
+    and ``score``, both as base-10 logarithms.  A null or empty text is its end mark.  Keys are
+    whole numbers that may be null or repeat.  Without any row to learn from all words are unknown.
     """
     trie, coded = build_trie(docs, order)
 

@@ -89,6 +89,32 @@ def test_text_scores_add_up_and_gain_from_context(spark):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_text_scores_equal_a_plain_model(spark):
+    texts = ["a b c a b", "a b d", "c a b c", "", "b b b b", "a x b c a", "d a b"]
+    learn = [i % 7 < 5 for i in range(len(texts))]
+    counts = [Counter() for _ in range(3)]
+    for text, known in zip(texts, learn):
+        tokens = [*text.split(), ""]
+        for n in range(3):
+            counts[n].update(tuple(tokens[i : i + n + 1]) for i in range(len(tokens) - n) if known)
+    total = sum(counts[0].values())
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[0][gram] + language_model.ADDED) / (total + language_model.ADDED * (len(counts[0]) + 1))
+        after = {g: n for g, n in counts[len(gram) - 1].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return probability(gram[1:])
+        discounted = max(after.get(gram, 0) - language_model.DISCOUNT, 0)
+        return (discounted + language_model.DISCOUNT * len(after) * probability(gram[1:])) / sum(after.values())
+
+    docs = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(zip(learn, texts))], "key long, learn boolean, text string")
+    for row in language_model.score_texts(docs).collect():
+        tokens = [*texts[row.key].split(), ""]
+        want = sum(math.log10(probability(tuple(tokens[max(0, i - 2) : i + 1]))) for i in range(len(tokens)))
+        assert abs(row.score - want) < 2e-3 * len(tokens)
+
+
 def test_probabilities_after_a_context_sum_to_one(spark):
     docs = spark.createDataFrame([(i, True, t) for i, t in enumerate(["a b c", "a b d", "a b c", "b a"])], "key long, learn boolean, text string")
     trie, _ = language_model.build_trie(docs)
