@@ -28,10 +28,10 @@ CAPACITY = 2048
 SMALLEST_CUT = 64
 END_ID = 1
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 TOKEN_BYTES = 4
 #: New words are looked for in so many characters of text at once.
-GROUP_CHARACTERS = 1 << 23
+GROUP_CHARACTERS = 1 << 22
 #: Letters whose lower case is one letter and that have no second spelling.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Marks that may follow the letters of a word; the apostrophe is left out, as it may belong to them.
