@@ -6,10 +6,12 @@ each vector keeps few neighbours, none of them hidden behind a nearer one (robus
 The lists that a vector got in different clusters are united, so each cluster's graph also
 holds what the others found out.
 
-Each vector then searches its home cluster's graph from the medoid and its own place.  The search widens as
-long as it keeps finding vectors within the wanted range.  Every link is checked by its
-cosine in double precision, and a stated set of vectors is compared with all others to
-measure which part of the links the search found.
+Each vector then asks its home cluster and every other one that may hold vectors near enough.
+A search walks the cluster's graph from the medoid and widens as long as it keeps finding
+vectors within the wanted range.  It counts those at home in the cluster, so every link is
+counted once, by its cosine in double precision.  A stated set of vectors is compared with all
+others; if the searches found too small a part of its links, they are run again wider, at last
+over every cluster that geometry cannot rule out.
 """
 
 from __future__ import annotations
@@ -27,11 +29,17 @@ from dimsmith.llm.scratch import written
 COSINE = 0.93
 #: Vectors per cluster on average, and the sample that the centres are chosen from.
 CLUSTER_ROWS, SAMPLE_ROWS = 1_000, 20_000
-#: A vector is a guest where the centre's cosine is at most this much lower than at home.
-MARGIN, MOST_GUESTS = 0.15, 4
+#: Other clusters whose graphs a vector joins, at most.
+MOST_GUESTS = 4
+#: Searches in turn, until one finds enough links: how far beyond its border a vector asks other
+#: clusters, as a part of the largest distance between linked vectors, and the rows that it expands.
+#: At a reach of 1 no cluster with a link is left out, and the last search expands every row.
+SEARCHES = ((0.25, 32), (0.5, 64), (1.0, 1 << 30))
+LEAST_RECALL = 0.95
+#: Vectors that ask one cluster in the same task.
+ASKING_ROWS = 4_000
 #: Neighbours kept per vector; how much nearer a neighbour must be to hide another.
 DEGREE, PRUNING = 16, 1.2
-BEAM = 32
 #: Vectors, about, that are compared with all others to measure recall.
 AUDITED = 500
 #: Similarities held at once, which bounds a task's memory.
@@ -97,18 +105,20 @@ def build_graph(x: np.ndarray) -> list[np.ndarray]:
     return [np.union1d(near, np.array(more, np.int64)) for near, more in zip(lists, back, strict=True)]
 
 
-def search_range(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, least: float) -> np.ndarray:
-    """For each query a row of flags: which rows of ``x`` it meets with a cosine of ``least`` or more.
+def search_range(
+    x: np.ndarray, graph: list[np.ndarray], asking: np.ndarray, own: np.ndarray, least: float, beam: int
+) -> np.ndarray:
+    """For each vector of ``asking`` a row of flags: which rows of ``x`` it meets with a cosine of ``least`` or more.
 
-    All queries walk at once, from the medoid and from their own place.  A query expands what is among its best
-    ``BEAM`` rows so far and everything within the range, until nothing new turns up.
+    All of them walk at once, from the medoid and from their own place ``own`` in ``x``, if not -1.  Each
+    expands its best ``beam`` rows so far and everything within the range, until nothing new turns up.
     """
     medoid = int((x @ x.mean(0)).argmax())
-    like = np.full((len(queries), len(x)), -np.inf)
-    like[:, medoid] = x[queries] @ x[medoid]
-    like[np.arange(len(queries)), queries] = 1.0
+    like = np.full((len(asking), len(x)), -np.inf)
+    like[:, medoid] = asking @ x[medoid]
+    like[np.flatnonzero(own >= 0), own[own >= 0]] = 1.0
     expanded = np.zeros(like.shape, bool)
-    width = min(BEAM, len(x))
+    width = min(beam, len(x))
     degree = np.array([len(near) for near in graph])
     first, neighbours = np.cumsum(degree) - degree, np.concatenate(graph)
     step = BLOCK // x.shape[1]
@@ -127,19 +137,19 @@ def search_range(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, le
         query, row = np.nonzero(wanted & np.isneginf(like))
         for at in range(0, len(row), step):
             q, r = query[at : at + step], row[at : at + step]
-            like[q, r] = np.einsum("ij,ij->i", x[queries[q]], x[r])
+            like[q, r] = np.einsum("ij,ij->i", asking[q], x[r])
 
 
-def local_roots(links: np.ndarray, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id that each row reaches by the links of the queries."""
-    roots = ids.copy()
+def local_roots(links: np.ndarray, asking: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest id that each asking vector, and each row, reaches by ``links`` between the two."""
+    query, row = np.nonzero(links)
+    roots, found = asking.copy(), ids.copy()
     while True:
-        before = roots.copy()
-        for query, row in zip(queries, links, strict=True):
-            group = np.flatnonzero(row)
-            roots[group] = roots[query] = min(roots[group].min(initial=roots[query]), roots[query])
-        if (roots == before).all():
-            return roots
+        before = roots.copy(), found.copy()
+        np.minimum.at(roots, query, found[row])
+        np.minimum.at(found, row, roots[query])
+        if (roots == before[0]).all() and (found == before[1]).all():
+            return roots, found
 
 
 def usable(vector: str, label: str):
@@ -149,27 +159,45 @@ def usable(vector: str, label: str):
     return F.coalesce(F.col(label).isNotNull() & sound & F.exists(values, lambda v: v != 0), F.lit(False))
 
 
-def spread_over_clusters(nodes: DataFrame) -> DataFrame:
-    """Rows of ``nodes`` once for each of their clusters, ``home`` marking the nearest."""
+def cluster_centres(nodes: DataFrame) -> dict[int, np.ndarray]:
+    """Centres for each length of vectors, from a bounded sample; none where one cluster is enough."""
     sizes = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     count = -(-(sizes[0] or 1) // CLUSTER_ROWS)
     share = SAMPLE_ROWS / max(sizes[1] or 1, SAMPLE_ROWS)
     part = F.pmod(F.xxhash64("node", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = [r[0] for r in nodes.filter(part < share).select("vector").collect()] if count > 1 else []
-    centres = {
-        size: choose_centres(unit_rows([v for v in sample if len(v) == size]), count) for size in {len(v) for v in sample}
-    }
+    return {size: choose_centres(unit_rows([v for v in sample if len(v) == size]), count) for size in {len(v) for v in sample}}
+
+
+def spread_over_clusters(nodes: DataFrame, centres: dict[int, np.ndarray], least: float, reach: float) -> DataFrame:
+    """Rows of ``nodes`` once for each cluster that they ask.
+
+    ``home`` marks the cluster of the nearest centre and ``member`` those whose graph the row joins.
+    Vectors on the far side of the border between two centres are at least as far away as the border,
+    so a cluster whose border is farther than linked vectors can be holds no link.
+    """
+    farthest = reach * np.sqrt(max(2 - 2 * least, 0)) + 1e-9
 
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, rows in batch.groupby(batch.vector.map(len)):
-                like = unit_rows(rows.vector.tolist()) @ centres[size].T if size in centres else np.zeros((len(rows), 1))
-                order = np.argsort(-like, axis=1, kind="stable")[:, : MOST_GUESTS + 1]
-                ranked = np.take_along_axis(like, order, 1)
-                row, place = np.nonzero(ranked >= ranked[:, :1] - MARGIN)
-                yield rows.iloc[row].assign(cluster=order[row, place] * 100_000 + size, home=place == 0)
-
-    return nodes.mapInPandas(task, f"{nodes._jdf.schema().toDDL()}, cluster long, home boolean")
+            for size, alike in batch.groupby(batch.vector.map(len)):
+                middle = centres.get(size, np.zeros((1, size)))
+                step = max(1, BLOCK // len(middle))
+                for at in range(0, len(alike), step):
+                    rows = alike.iloc[at : at + step]
+                    like = unit_rows(rows.vector.tolist()) @ middle.T
+                    order = np.argsort(-like, axis=1, kind="stable")
+                    like = np.take_along_axis(like, order, 1)
+                    home = middle[order[:, 0]]
+                    apart = (home**2).sum(1)[:, None] + (middle**2).sum(1) - 2 * home @ middle.T
+                    apart = np.sqrt(np.maximum(np.take_along_axis(apart, order, 1), 0))
+                    asks = like[:, :1] - like <= farthest * apart
+                    asks[:, 0] = True
+                    row, place = np.nonzero(asks)
+                    joins = np.cumsum(asks, axis=1)[row, place] <= MOST_GUESTS + 1
+                    yield rows.iloc[row].assign(cluster=order[row, place] * 100_000 + size, home=place == 0, member=joins)
+
+    return nodes.mapInPandas(task, f"{nodes._jdf.schema().toDDL()}, cluster long, home boolean, member boolean")
 
 
 def cluster_graph(rows: pd.DataFrame) -> pd.DataFrame:
@@ -179,27 +207,62 @@ def cluster_graph(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": ids, "neighbours": [ids[near] for near in lists]})
 
 
-def cluster_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of the vectors at home in one cluster, and the smallest id each vector reaches there."""
+def cluster_links(asking: pd.DataFrame, rows: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
+    """Links of the ``asking`` vectors to those at home in one cluster, and the smallest id that each reaches there."""
     rows = rows.sort_values("node", ignore_index=True)
     x, ids = unit_rows(rows.vector.tolist()), rows.node.to_numpy()
-    copies, home = rows.copies.to_numpy(), np.flatnonzero(rows.home)
-    lists = []
-    for near in rows.neighbours:
-        near = np.asarray(near, np.int64)
-        at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-        lists.append(at[ids[at] == near])
-    found, edges = np.zeros(len(ids), np.int64), []
-    for at in range(0, len(home), max(1, BLOCK // len(ids))):
-        queries = home[at : at + max(1, BLOCK // len(ids))]
-        links = search_range(x, lists, queries, least)
-        links[np.arange(len(queries)), queries] = True
-        found[queries] = links @ copies
-        edges.append(local_roots(links, queries, ids))
-    # Each block of queries has roots of its own; together they join what any of them joined.
-    first = pd.DataFrame({"node": ids, "home": rows.home, "found": found, "root": edges[0] if edges else ids})
-    more = [pd.DataFrame({"node": ids, "home": False, "found": 0, "root": roots}) for roots in edges[1:]]
-    return pd.concat([first, *more])
+    copies, home = rows.copies.to_numpy(), rows.home.to_numpy(bool)
+
+    def places(nodes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(ids, nodes), len(ids) - 1)
+        return np.where(ids[at] == nodes, at, -1)
+
+    lists = [near[near >= 0] for near in (places(np.asarray(near, np.int64)) for near in rows.neighbours)]
+    out = []
+    step = max(1, BLOCK // len(ids))
+    for at in range(0, len(asking), step):
+        block = asking.iloc[at : at + step]
+        nodes = block.node.to_numpy()
+        own = places(nodes)
+        links = search_range(x, lists, unit_rows(block.vector.tolist()), own, least, beam)
+        links[np.flatnonzero(own >= 0), own[own >= 0]] = True
+        links &= home
+        roots, reached = local_roots(links, nodes, ids)
+        joined = reached < ids
+        out.append(pd.DataFrame({"node": nodes, "found": links @ copies, "root": roots}))
+        out.append(pd.DataFrame({"node": ids[joined], "found": 0, "root": reached[joined]}))
+    return pd.concat(out)
+
+
+def search_clusters(placed: DataFrame, least: float, beam: int) -> DataFrame:
+    """Links found by all rows of ``placed`` in the clusters that they ask: ``node, found, root``.
+
+    A cluster that many vectors ask is searched by several tasks, each for a part of them.
+    """
+    cluster = ["label", "cluster"]
+    members = placed.filter("member")
+    graph = (
+        members.groupBy(*cluster)
+        .applyInPandas(cluster_graph, "node long, neighbours array<long>")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    )
+    tasks = placed.groupBy(*cluster).agg(F.ceil(F.count("*") / ASKING_ROWS).alias("tasks"))
+    asking = placed.join(tasks, cluster).select(
+        *cluster, F.pmod(F.xxhash64("node"), "tasks").alias("task"), "node", "vector"
+    ).toDF("label", "cluster", "task", "node", "vector")
+    searched = members.join(graph, "node").join(tasks, cluster).select(
+        *cluster, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"),
+        "node", "vector", "copies", "home", "neighbours",
+    )
+    together, out = [*cluster, "task"], "node long, found long, root long"
+
+    def task(asks: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if asks.empty or rows.empty:
+            return pd.DataFrame({"node": [], "found": [], "root": []}, dtype=np.int64)
+        return cluster_links(asks, rows, least, beam)
+
+    return asking.groupBy(*together).cogroup(searched.groupBy(*together)).applyInPandas(task, out)
 
 
 def find_similar(
@@ -212,31 +275,26 @@ def find_similar(
     to.  Vectors that are null, zero or not finite, and those without a label, have no links.
     Equal vectors are searched as one.  Only vectors of equal length are compared.  Keys are
     whole numbers that identify rows; a row without one has no links either.  ``recall`` is
-    the part of the audited vectors' links that the search found.
+    the part of the audited vectors' links that the search found; below ``LEAST_RECALL`` the search
+    is run again, wider.
     """
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sound = usable("vector", "label") & F.col("key").isNotNull()
     nodes = written(
         rows.filter(sound).groupBy("label", "vector").agg(F.min("key").alias("node"), F.count("*").alias("copies")), "vectors"
     )
-    placed = written(spread_over_clusters(nodes), "clusters")
-    cluster = ["label", "cluster"]
-    graph = (
-        placed.groupBy(*cluster)
-        .applyInPandas(cluster_graph, "node long, neighbours array<long>")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    )
-    found = written(
-        placed.join(graph, "node")
-        .groupBy(*cluster)
-        .applyInPandas(lambda rows: cluster_links(rows, least), "node long, home boolean, found long, root long"),
-        "cluster-links",
-    )
+    centres = cluster_centres(nodes)
+    for reach, beam in SEARCHES:
+        placed = written(spread_over_clusters(nodes, centres, least, reach), "clusters")
+        found = written(search_clusters(placed, least, beam), "cluster-links")
+        counts = written(
+            nodes.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node"), "linked-vectors"
+        )
+        recall = audit_recall(counts, least)
+        if recall >= LEAST_RECALL:
+            break
     roots = connected_components(found, "node", "root").toDF("node", "component")
-    counts = found.filter("home").select("node", "found")
-    per_node = written(nodes.join(counts, "node").join(roots, "node", "left"), "linked-vectors")
-    recall = audit_recall(per_node, least)
+    per_node = counts.join(roots, "node", "left")
     groups = per_node.select("label", "vector", "found", F.coalesce("component", "node").alias("component"))
     linked = rows.filter(sound).join(groups, ["label", "vector"]).select("key", (F.col("found") - 1).alias("n_links"), "component")
     alone = rows.filter(~sound).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))

@@ -135,3 +135,19 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch, cluster_rows):
     assert np.mean([found[i].component_id == root[i] for i in range(n)]) >= 0.98
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(n, n + 6))
     assert embedding_dedup.find_similar(vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("noise", [0.1, 0.24])
+def test_links_of_a_dense_group_over_many_clusters_are_found(spark, monkeypatch, noise):
+    monkeypatch.setattr(embedding_dedup, "CLUSTER_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "ASKING_ROWS", 300)
+    rng = np.random.default_rng(2)
+    middle = rng.normal(size=16)
+    dense = middle / np.linalg.norm(middle) + rng.normal(size=(900, 16)) * noise / 4
+    x = np.concatenate([dense, rng.normal(size=(300, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.93).sum()) - len(x)
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.find_similar(vectors).collect()
+    assert 0.9 * links <= sum(r.n_links for r in found) <= links
+    assert {r.component_id for r in found if r.vec_id < 800} == {0}
