@@ -34,7 +34,7 @@ MOST_GUESTS = 4
 #: Searches in turn, until one finds enough links: how far beyond its border a vector asks other
 #: clusters, as a part of the largest distance between linked vectors, and the rows that it expands.
 #: At a reach of 1 no cluster with a link is left out, and the last search expands every row.
-SEARCHES = ((0.25, 32), (0.5, 64), (1.0, 1 << 30))
+SEARCHES = ((0.1, 32), (0.5, 64), (1.0, 1 << 30))
 LEAST_RECALL = 0.95
 #: Vectors that ask one cluster in the same task.
 ASKING_ROWS = 4_000
