@@ -164,24 +164,3 @@ def integrity(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
         | F.coalesce(F.col("next_start") < end_or_far, F.lit(False))
     ).select(sid, key, F.lit("overlap").alias("rule"))
     return simple.unionByName(several_rows).unionByName(overlap)
-
-
-def join_valid_versions(facts: DataFrame, history: DataFrame, at: str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Every fact with the version of its key that was valid at the fact's time ``at``.
-
-    A version is valid from ``effective_from`` on and before ``effective_to``.  Of several,
-    the one that started last counts, then the one with the largest id.  Facts without a
-    valid version keep NULLs.  No two rows of ``facts`` are equal.  The join is on the key
-    alone, so Spark can split a hot key's facts over tasks.
-    """
-    version = history.select(
-        F.col(spec.key).alias("__key"), spec.effective_from, spec.effective_to, spec.surrogate_id, *spec.attributes
-    )
-    valid = (
-        (F.col(spec.key) == F.col("__key"))
-        & (F.col(spec.effective_from) <= F.col(at))
-        & (F.col(spec.effective_to).isNull() | (F.col(spec.effective_to) > F.col(at)))
-    )
-    last = F.max(F.struct(spec.effective_from, spec.surrogate_id, *spec.attributes)).alias("__last")
-    joined = facts.join(version, valid, "left").groupBy(*facts.columns).agg(last)
-    return joined.select(*facts.columns, *(F.col(f"__last.{c}").alias(c) for c in (spec.surrogate_id, *spec.attributes)))

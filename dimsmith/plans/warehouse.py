@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.operators import erasure, facts
 from dimsmith.operators import feed as feed_ops
 from dimsmith.operators import history as history_ops
 from dimsmith.operators import reconcile, repair, type1, type2
@@ -46,6 +47,8 @@ EXTRACT_WINDOW = ("2023-10-01 00:00:00", "2024-01-01 00:00:00")
 # When the snapshot export was taken.
 SNAPSHOT_TIME = "2024-01-01 00:00:00"
 LIVE_DAYS = ("2023-01-01", "2023-12-31")
+# First and last month of the monthly customer snapshots.
+SNAPSHOT_MONTHS = ("2018-12-01", "2023-12-01")
 
 
 # ---- inputs -------------------------------------------------------------------
@@ -66,6 +69,10 @@ def files(spark: SparkSession, root: str) -> DataFrame:
     return read_files_register(spark, table_path(root, "cdc_files"))
 
 
+def sales(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "customer_sales"))
+
+
 def _stage(spark: SparkSession, root: str) -> DataFrame:
     return stage_feed(feed(spark, root))
 
@@ -324,8 +331,7 @@ def history_changes_between(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
     """Each sale with the customer version that was valid when it happened."""
-    sales = spark.read.parquet(table_path(root, "customer_sales"))
-    return history_ops.join_valid_versions(sales, history(spark, root), "sold_at")
+    return facts.join_valid_versions(sales(spark, root), history(spark, root), "sold_at")
 
 
 def version_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -519,5 +525,53 @@ def attribute_change_log(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_city_then_and_now(spark: SparkSession, root: str) -> DataFrame:
     """Sales by the city where customers lived when buying, and by the city where they live now."""
     now = snapshot(spark, root).select(spec.key, F.col("city").alias("city_now"))
-    sales = scd2_point_in_time_join(spark, root).withColumnRenamed("city", "city_then").join(now, spec.key, "left")
-    return reconcile.amounts_then_and_now(sales, "city_then", "city_now", "amount_cents", "city")
+    sold = scd2_point_in_time_join(spark, root).withColumnRenamed("city", "city_then").join(now, spec.key, "left")
+    return reconcile.amounts_then_and_now(sold, "city_then", "city_now", "amount_cents", "city")
+
+
+# ---- fact tables and erasure ----------------------------------------------------------
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sales_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """All sales keyed by customer version, as a new fact table.
+
+    Sales without a valid version get a placeholder version of their customer.  The dimension
+    is written with these placeholders beside the fact table.
+    """
+    store, versions = _store(spark, "sales_fact"), history(spark, root)
+    keyed = facts.join_valid_versions(sales(spark, root), versions, "sold_at", [spec.surrogate_id])
+    keyed = _written(keyed, f"{store.root}/keyed_sales")
+    placeholders = _written(facts.placeholder_versions(keyed, versions), f"{store.root}/placeholders")
+    store.commit("placeholders", type2=versions.unionByName(placeholders))
+    fact = facts.with_placeholders(keyed, placeholders)
+    columns = ["sale_id", spec.surrogate_id, "sold_at", "amount_cents", "is_placeholder"]
+    return _written(fact.select(*columns), f"{store.root}/sales")
+
+
+def customer_month_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's valid version at every month's end, with the month's sales and those to date.
+
+    Stored by month, so a report on some months reads only those.
+    """
+    rows = facts.month_snapshots(sales(spark, root), history(spark, root), "sold_at", "amount_cents", *SNAPSHOT_MONTHS)
+    out = f"{new_run_dir(spark, 'month_snapshot')}/months"
+    rows.hint("rebalance", "month").write.partitionBy("month").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The existing history after the whole feed, without the personal data of deleted customers.
+
+    Their names, addresses and cities are erased from the feed and the history before anything
+    is written, so no table, checkpoint or stage of this job ever holds them.
+    """
+    store, changes, versions = _store(spark, "erasure"), feed(spark, root), history(spark, root)
+    deleted = _written(erasure.deleted_keys(changes, snapshot(spark, root), versions), f"{store.root}/deleted")
+    erased_feed = _written(erasure.erase(changes, deleted), f"{store.root}/changes")
+    stage = _written(stage_feed(erased_feed), f"{store.root}/stage")
+    store.commit("erasure", type2=type2.apply(erasure.erase(versions, deleted), stage))
+    return store.read("type2")

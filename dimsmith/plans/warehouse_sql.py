@@ -339,6 +339,44 @@ SELECT city, sum(t) AS n_then, coalesce(sum(amount_cents) FILTER (t = 1), 0) AS
 FROM (SELECT city_then AS city, 1 AS t, amount_cents FROM sales UNION ALL SELECT city_now, 0, amount_cents FROM sales)
 GROUP BY city"""
 
+SALES_FACT = f"""WITH sales AS ({SALES_WITH_VALID_VERSION}),
+placeholders AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id ASC NULLS LAST)
+    + (SELECT coalesce(max(surrogate_id), 0) FROM customer_history) AS id
+  FROM (SELECT DISTINCT customer_id FROM sales WHERE surrogate_id IS NULL))
+SELECT s.sale_id, CAST(coalesce(s.surrogate_id, p.id) AS BIGINT) AS surrogate_id, s.sold_at, s.amount_cents,
+    s.surrogate_id IS NULL AS is_placeholder
+FROM sales s LEFT JOIN placeholders p ON s.surrogate_id IS NULL AND s.customer_id IS NOT DISTINCT FROM p.customer_id"""
+
+CUSTOMER_MONTHS = """WITH months AS (
+  SELECT m AS first, m + INTERVAL 1 MONTH AS next
+  FROM range(TIMESTAMP '2018-12-01', TIMESTAMP '2024-01-01', INTERVAL 1 MONTH) t(m)),
+valid AS (
+  SELECT first, next, customer_id, surrogate_id
+  FROM months JOIN customer_history ON customer_id IS NOT NULL AND effective_from < next
+   AND (effective_to IS NULL OR effective_to >= next)
+  QUALIFY row_number() OVER (PARTITION BY first, customer_id ORDER BY effective_from DESC, surrogate_id DESC) = 1),
+present AS (
+  SELECT first, next, customer_id FROM valid
+  UNION SELECT first, next, customer_id FROM months JOIN customer_sales ON sold_at >= first AND sold_at < next)
+SELECT CAST(p.first AS DATE) AS month, p.customer_id, any_value(v.surrogate_id) AS surrogate_id,
+    count(s.sale_id) FILTER (s.sold_at >= p.first) AS n_sales,
+    CAST(coalesce(sum(s.amount_cents) FILTER (s.sold_at >= p.first), 0) AS BIGINT) AS amount_cents,
+    CAST(coalesce(sum(s.amount_cents), 0) AS BIGINT) AS amount_to_date
+FROM present p
+LEFT JOIN valid v ON v.first = p.first AND v.customer_id = p.customer_id
+LEFT JOIN customer_sales s ON s.customer_id IS NOT DISTINCT FROM p.customer_id AND s.sold_at < p.next
+GROUP BY p.first, p.customer_id"""
+
+WITHOUT_DELETED_CUSTOMERS = _with(STAGE, HIST, ("after", type2_apply("hist", "stage")), ("deleted", """
+  SELECT customer_id FROM stage WHERE op = 'D' AND customer_id IS NOT NULL
+  UNION SELECT customer_id FROM hist h WHERE customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM stage s WHERE s.customer_id = h.customer_id)
+   AND NOT EXISTS (SELECT 1 FROM customer_snapshot s WHERE s.customer_id = h.customer_id)
+   AND NOT EXISTS (SELECT 1 FROM hist o WHERE o.customer_id = h.customer_id AND o.is_current)"""), body="""
+SELECT a.* REPLACE (CASE WHEN d.customer_id IS NULL THEN name END AS name,
+    CASE WHEN d.customer_id IS NULL THEN email END AS email, CASE WHEN d.customer_id IS NULL THEN city END AS city)
+FROM after a LEFT JOIN deleted d ON a.customer_id = d.customer_id""")
+
 
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY: dict[str, str] = {
@@ -402,4 +440,7 @@ BY_QUERY: dict[str, str] = {
     "scd2_repair_history": SCD2_REPAIR_HISTORY,
     "attribute_change_log": ATTRIBUTE_CHANGE_LOG,
     "revenue_by_city_then_and_now": REVENUE_BY_CITY,
+    "sales_fact_load": SALES_FACT,
+    "customer_month_snapshot": CUSTOMER_MONTHS,
+    "erase_deleted_customers": WITHOUT_DELETED_CUSTOMERS,
 }
