@@ -118,22 +118,19 @@ def mix(
         rows.join(quotas, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("total")).cast("int") - 1)))
         .withColumn("place", place)
-        .withColumn("slice", F.shiftrightunsigned("place", 54))
+        # A struct with NULL fields equals another, so rows are dealt once for both the window and the join.
+        .withColumn("cell", F.struct("source", "repeat", F.shiftrightunsigned("place", 54).alias("slice")))
     )
-    cell = ["source", "repeat", "slice"]
-    earlier = Window.partitionBy("source").orderBy("repeat", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = drawn.groupBy(*cell).agg(F.sum("size").alias("filled")).select(
-        *(F.col(c).alias(f"cell_{c}") for c in cell),
-        F.coalesce(F.sum("filled").over(earlier), F.lit(0)).alias("start"),
+    earlier = Window.partitionBy("cell.source").orderBy("cell.repeat", "cell.slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = drawn.groupBy("cell").agg(F.sum("size").alias("filled")).select(
+        "cell", F.coalesce(F.sum("filled").over(earlier), F.lit(0)).alias("start")
     )
-    within = Window.partitionBy(*cell).orderBy("place", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
-    same_cell = F.col("source").eqNullSafe(F.col("cell_source"))
-    for c in cell[1:]:
-        same_cell &= F.col(c) == F.col(f"cell_{c}")
-    middle = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
+    within = Window.partitionBy("cell").orderBy("place", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    lined_up = drawn.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    middle = F.col("start") + F.col("before") + F.col("size") / 2
     blocks = -(-budget // BLOCK_TOKENS)
     return (
-        drawn.join(starts, same_cell)
+        lined_up.join(starts, "cell")
         .withColumn("middle", middle)
         .filter(F.col("middle") < F.col("quota"))
         .select(
