@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.operators import erasure, facts
+from dimsmith.operators import bitemporal, erasure, facts
 from dimsmith.operators import feed as feed_ops
 from dimsmith.operators import history as history_ops
 from dimsmith.operators import reconcile, repair, type1, type2
@@ -522,6 +522,14 @@ def attribute_change_log(spark: SparkSession, root: str) -> DataFrame:
     return repair.attribute_changes(history(spark, root))
 
 
+def bitemporal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer states by when they were true and when the warehouse knew of them."""
+    changes = bitemporal.known_changes(
+        feed(spark, root), files(spark, root), snapshot(spark, root), ts_literal(SNAPSHOT_TIME)
+    )
+    return bitemporal.bitemporal(changes)
+
+
 def revenue_by_city_then_and_now(spark: SparkSession, root: str) -> DataFrame:
     """Sales by the city where customers lived when buying, and by the city where they live now."""
     now = snapshot(spark, root).select(spec.key, F.col("city").alias("city_now"))

@@ -378,6 +378,27 @@ SELECT a.* REPLACE (CASE WHEN d.customer_id IS NULL THEN name END AS name,
 FROM after a LEFT JOIN deleted d ON a.customer_id = d.customer_id""")
 
 
+BITEMPORAL_HISTORY = """WITH landed AS (
+  SELECT c.*, f.landed_at FROM customer_cdc c JOIN cdc_files f ON c.source_file = f.source_file
+  QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY f.landed_at, c.source_file) = 1),
+changes AS (
+  SELECT customer_id, name, email, city, op, change_ts AS valid_from, change_seq, landed_at AS known FROM landed
+  WHERE customer_id IS NOT NULL AND change_ts IS NOT NULL AND op IN ('I', 'U', 'D')
+  UNION ALL
+  SELECT customer_id, name, email, city, 'I', created_at, NULL, TIMESTAMP '2024-01-01' FROM customer_snapshot),
+moments AS (SELECT DISTINCT customer_id, known AS moment FROM changes),
+seen AS (
+  SELECT c.customer_id, change_seq, moment, lead(valid_from) OVER (
+    PARTITION BY c.customer_id, moment ORDER BY valid_from, change_seq NULLS FIRST) AS valid_to
+  FROM changes c JOIN moments m ON c.customer_id = m.customer_id AND known <= moment),
+ends AS (
+  SELECT customer_id, change_seq, valid_to, min(moment) AS known_from FROM seen GROUP BY ALL),
+periods AS (
+  SELECT *, lead(known_from) OVER (PARTITION BY customer_id, change_seq ORDER BY known_from) AS known_to FROM ends)
+SELECT c.customer_id, name, email, city, valid_from, valid_to, known_from, known_to
+FROM changes c JOIN periods p ON c.customer_id = p.customer_id AND c.change_seq IS NOT DISTINCT FROM p.change_seq
+WHERE op <> 'D' AND valid_to IS DISTINCT FROM valid_from"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "stage_changes": STAGE_CHANGES,
@@ -438,6 +459,7 @@ BY_QUERY: dict[str, str] = {
     "scd2_apply_increment": SCD2_INCREMENT,
     "scd2_sync_snapshot": SCD2_SYNC_SNAPSHOT,
     "scd2_repair_history": SCD2_REPAIR_HISTORY,
+    "bitemporal_history": BITEMPORAL_HISTORY,
     "attribute_change_log": ATTRIBUTE_CHANGE_LOG,
     "revenue_by_city_then_and_now": REVENUE_BY_CITY,
     "sales_fact_load": SALES_FACT,
