@@ -32,9 +32,8 @@ def test_quality_ranks_held_out_texts(spark):
     assert quality.learn_ranking(learn.limit(0)).scores(np.zeros((1, len(quality.FEATURES))))[0] >= quality.CUT
 
 
-def test_quality_cut_keeps_the_share_of_poor_labels_in_a_sample(spark, tmp_path, monkeypatch):
+def test_quality_cut_keeps_the_share_of_poor_labels_in_a_sample(spark, tmp_path):
     # Made-up texts whose share of capitals overlaps between good and poor ones.
-    monkeypatch.setattr(quality, "TRAINING_ROWS", 300)
     rng = random.Random(6)
     rows = []
     for i in range(4000):
@@ -48,6 +47,25 @@ def test_quality_cut_keeps_the_share_of_poor_labels_in_a_sample(spark, tmp_path,
     assert abs(passed / len(rows) - 0.9) < 0.05
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up features: one poor row in 25,000 alone shows that digits are bad.
+    rows = spark.range(50_000).selectExpr("int(id % 25000 != 7) AS good", "id % 100 / 100D AS upper", "int(id % 25000 = 7) / 2D AS digits")
+    rows = rows.selectExpr("good", "array(upper, digits, 0D, 0D, 0D, 0D, 0D, 0D) AS x").cache()
+    scores = quality.fit_ranking(rows).scores(np.array([[0.07, 0.5] + [0] * 6, [0.07, 0] + [0] * 6]))
+    assert scores[0] < quality.CUT < scores[1]
+
+    # The loss over levels of worth is that of all pairs, and so is its slope.
+    some = rows.filter("good = 0").union(rows.filter("good = 1").limit(300))
+    x, good = np.array([r.x for r in some.collect()]), np.array([r.good for r in some.collect()])
+    weights, one = np.array([1.5, -0.5] + [0.0] * 6), np.ones(8)
+    ahead = (x[good == 1] @ weights)[:, None] - (x[good == 0] @ weights)[None, :]
+    loss, slope, _ = quality.compare_all(some, weights, one, 0.0)
+    assert abs(loss - np.log1p(np.exp(-ahead)).mean() - quality.PULL / 2 * weights @ weights) < 1e-3
+    apart = x[good == 1][:, None] - x[good == 0][None, :]
+    want = -(apart / (1 + np.exp(ahead))[:, :, None]).mean((0, 1)) + quality.PULL * weights
+    assert np.abs(slope - want).max() < 1e-3
+
+
 def test_toxicity_finds_known_words_and_new_forms_of_a_stem():
     # Made-up words stand in for insults.
     rng = random.Random(4)
