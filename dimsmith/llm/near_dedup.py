@@ -26,6 +26,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +44,8 @@ SKETCHES, RUNS = 20, 4
 CROWD = 16
 #: Texts of a crowded group try another partner as long as this part of them found one.
 WORTHWHILE = 0.05
+#: Runs in a block of texts, about.
+BLOCK_RUNS = 1 << 16
 #: Values hashed at once for one text.
 BLOCK = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -254,36 +257,87 @@ def shared_runs(runs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return shared.join(enough.select("key", "shared"), "key")
 
 
-def pairs_by_rare_runs(runs: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` of keys of two classes that have one of their rarest runs in common and may reach ``least``.
+def rarest_runs(runs: DataFrame, least: float) -> DataFrame:
+    """The ``runs`` of each text that it must share one of with every text similar to it.
 
-    A text must share so many runs that each partner has one of its rarest too, in any order of
-    the runs that is the same for all texts.  Runs of more than ``CROWD`` texts are passed over.
+    A text has so many shared runs that each partner has one of its rarest too, in any order of
+    the runs that is the same for all texts.
     """
     rarest = Window.partitionBy("key").orderBy("texts", "run")
-    first = runs.withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= F.col("shared") - least * F.col("runs") + 1 + 1e-6)
+    ranked = runs.withColumn("rank", F.row_number().over(rarest))
+    return ranked.filter(F.col("rank") <= F.col("shared") - least * F.col("runs") + 1 + 1e-6).drop("rank")
+
+
+def pairs_by_rare_runs(rarest: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of keys of two classes that have a run of few texts in common and may reach ``least``.
+
+    :func:`links_in_crowds` compares the texts that have more frequent runs in common.
+    """
     text = F.struct("key", "runs", "root").alias("text")
-    return pairs_within(first.filter(F.col("texts") <= CROWD).select("run", text), ["run"], least)
+    return pairs_within(rarest.filter(F.col("texts") <= CROWD).select("run", text), ["run"], least)
 
 
-def pairs_with_members(crowded: DataFrame, least: float) -> DataFrame:
-    """Each text with members of its crowded groups: the shortest of each size and two drawn by chance.
+def block_links(block: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links ``a, b`` that join the classes of similar texts, one on the ``low`` side and one on the ``high`` side.
 
-    If two texts have only frequent passages in common and are similar, so is each of them to the
-    shortest such text.
+    Common runs are counted for all texts at once; only texts with enough of them are aligned.
+    """
+    runs = [word_runs(text) for text in block["text"]]
+    sizes = np.array([len(r) for r in runs])
+    codes = np.unique(np.concatenate([labelled(r) for r in runs]), return_inverse=True)[1]
+    owner, ends = np.repeat(np.arange(len(runs)), sizes), np.cumsum(sizes)
+    high = np.flatnonzero(block["high"].to_numpy()[owner])
+    high = high[np.argsort(codes[high], kind="stable")]
+    starts = np.searchsorted(codes[high], np.arange(codes.max() + 2))
+    holders, keys, roots, links = owner[high], block["key"].to_numpy(), block["root"].to_numpy().copy(), []
+    for a in np.flatnonzero(block["low"]):
+        met = [holders[starts[c] : starts[c + 1]] for c in codes[ends[a] - sizes[a] : ends[a]]]
+        common = np.bincount(np.concatenate(met), minlength=len(runs))
+        for b in np.flatnonzero((common / (sizes[a] + sizes - common) >= least) & (roots != roots[a])):
+            if roots[a] != roots[b] and similarity(runs[a], runs[b], least) >= least:
+                links.append((keys[a], keys[b]))
+                roots[roots == roots[b]] = roots[a]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def links_in_crowds(rarest: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` between classes of texts that have one of their rarest runs in common with many texts.
+
+    Texts that such runs connect are one crowd.  Its texts are dealt into blocks by size, so that
+    a task holds two blocks at a time, and blocks too different in size are not compared.
     """
-    group = ["place", "value"]
-    member = F.struct("text.runs", "text.key", "text.root", F.lit(True).alias("shortest")).alias("member")
-    drawn = F.struct(F.xxhash64("text.key", "value"), member.withField("shortest", F.lit(False)).alias("member"))
-    sizes = crowded.groupBy(*group, F.floor(F.log("text.runs") / -math.log(least)).alias("size")).agg(
-        F.array(F.min(member), F.min(drawn)["member"], F.max(drawn)["member"]).alias("members")
+    frequent = rarest.filter(F.col("texts") > CROWD)
+    held = frequent.groupBy("run").agg(F.min("key").alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+    tied = frequent.join(held.filter("low < high"), "run").select("first", "key", "runs", "root")
+    tied = written(tied.distinct(), "crowds")
+    crowds = connected_components(tied, "first", "key").toDF("key", "crowd")
+    size = F.floor(F.log("runs") / -math.log(least)).alias("size")
+    texts = tied.select("key", "runs", "root", size).distinct().join(crowds, "key", "left")
+    texts = written(texts.withColumn("crowd", F.coalesce("crowd", "key")), "crowds")
+
+    blocks = texts.groupBy("crowd", "size").agg(F.ceil(F.sum("runs") / BLOCK_RUNS).alias("blocks"))
+    larger = blocks.select("crowd", (F.col("size") - 1).alias("size"), F.col("blocks").alias("larger"))
+    smaller = blocks.select("crowd", (F.col("size") + 1).alias("size"), F.col("blocks").alias("smaller"))
+    texts = texts.join(blocks, ["crowd", "size"]).join(larger, ["crowd", "size"], "left").join(smaller, ["crowd", "size"], "left")
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+
+    def meetings(count: str, place) -> Column:
+        """Each block out of ``count`` that a text meets, as the two blocks and the sides that the text is on."""
+        others = F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+        return F.coalesce(F.transform(others, place), F.array())
+
+    def meeting(size: Column, low: Column, high: Column, is_low: Column, is_high: Column) -> Column:
+        return F.struct(size.alias("at"), low.alias("one"), high.alias("two"), is_low.alias("low"), is_high.alias("high"))
+
+    own, at, yes, no = F.col("block"), F.col("size") * 2, F.lit(True), F.lit(False)
+    met = F.concat(
+        meetings("blocks", lambda b: meeting(at, F.least(own, b), F.greatest(own, b), own <= b, own >= b)),
+        meetings("larger", lambda b: meeting(at + 1, own, b, yes, no)),
+        meetings("smaller", lambda b: meeting(at - 1, b, own, no, yes)),
     )
-    groups = sizes.groupBy(*group).agg(F.flatten(F.collect_list("members")).alias("members"))
-    other = lambda b: (b["root"] < F.col("text.root")) | (b["shortest"] & (b["root"] > F.col("text.root")))
-    fits = lambda b: other(b) & alike(F.col("text"), b, least)
-    met = crowded.join(groups, group).select("text.key", F.transform(F.filter("members", fits), lambda b: b["key"]).alias("others"))
-    others = F.array_distinct(F.flatten(F.collect_list("others")))
-    return met.filter(F.size("others") > 0).groupBy("key").agg(others.alias("others")).select(F.col("key").alias("a"), F.explode("others").alias("b"))
+    dealt = texts.select("key", "root", "crowd", F.explode(met).alias("met")).select("key", "root", "crowd", "met.*")
+    dealt = dealt.join(docs, "key")
+    return dealt.groupBy("crowd", "at", "one", "two").applyInPandas(lambda block: block_links(block, least), "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -349,8 +403,9 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     groups = groups.join(runs.select("key").distinct(), "key", "left_semi")
     groups = written(groups.select(F.struct("key", "runs", "root").alias("text"), "place", "value", "texts"), "groups")
     few, crowded = groups.filter(F.col("texts") <= CROWD), groups.filter(F.col("texts") > CROWD)
-    of_crowded = runs.join(crowded.select("text.key").distinct(), "key", "left_semi").join(classes, "key")
-    pairs = pairs_by_sketch(few, least).union(pairs_with_members(crowded, least)).union(pairs_by_rare_runs(of_crowded, least))
+    of_crowded = runs.join(crowded.select("text.key").distinct(), "key", "left_semi")
+    rarest = written(rarest_runs(of_crowded, least), "rarest-runs")
+    pairs = pairs_by_sketch(few, least).union(pairs_by_rare_runs(rarest.join(classes, "key"), least))
     pairs = written(pairs.toDF("a", "b").distinct(), "pairs")
 
     # One pair of each text first: what it joins saves comparing most of the others.
@@ -358,6 +413,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     for some in (first, pairs.join(first, ["a", "b"], "left_anti")):
         open_pairs = some.join(classes.toDF("a", "root_a"), "a").join(classes.toDF("b", "root_b"), "b").filter("root_a != root_b")
         classes = joined(classes, written(confirmed(open_pairs.select("a", "b"), docs, least), "near-links"))
+    classes = joined(classes, written(links_in_crowds(rarest.join(classes, "key"), docs, least), "near-links"))
 
     return copies.join(classes.toDF("keep_id", "root"), "keep_id", "left").select(
         F.col("key").alias(key),
