@@ -89,6 +89,31 @@ def test_near_duplicates_meet_within_a_large_template_group(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_near_duplicates_meet_where_all_they_share_is_frequent(spark, monkeypatch):
+    # Made-up texts of 40 passages, each in one of two wordings; every second text rewords two passages of the one before.
+    monkeypatch.setattr(near_dedup, "CROWD", 2)
+    monkeypatch.setattr(near_dedup, "BLOCK_RUNS", 4000)
+    rng = random.Random(12)
+    passages = [[" ".join(words(rng, 10)) for _ in range(2)] for _ in range(40)]
+    rows = []
+    for i in range(100):
+        chosen = [rng.randrange(2) for _ in passages]
+        for j in (0, 1):
+            rows.append((2 * i + j, " ".join(p[c] for p, c in zip(passages, chosen)), "", 0))
+            for at in rng.sample(range(40), 2):
+                chosen[at] = 1 - chosen[at]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, DOCS)
+    found = near_dedup.find_near_duplicates(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(200)}
+
+    # Without any other comparison, the blocks of a crowd find every pair.
+    docs = docs.selectExpr("doc_id AS key", "text")
+    runs = near_dedup.text_runs(docs).selectExpr("*", "key AS root", "9 AS texts")
+    links = near_dedup.links_in_crowds(runs, docs, 0.8).collect()
+    assert sorted(tuple(sorted(r)) for r in links) == [(i, i + 1) for i in range(0, 200, 2)]
+
+
 def test_near_duplicates_find_groups_around_a_template(spark):
     # Made-up texts of 115 runs: 100 of a template, 4 of a group of 30 texts and 11 of their own.
     rng = random.Random(18)
