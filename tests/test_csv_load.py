@@ -83,6 +83,28 @@ def test_one_file_after_the_other(spark, delivered):
     assert versions.filter("customer_id = 21").count() == 2
 
 
+def test_several_tasks_share_a_file_with_line_breaks(spark, tmp_path):
+    from dimsmith.sources.tables import read_snapshot_csv
+
+    # Made-up names: line breaks, quotes, commas, blanks, and one text longer than several blocks.
+    names = [('a\n"b",\n\n c ' if k % 3 else " x\r\ny\r") * (1 + k % 5) for k in range(400)] + ["long\n" * 3000, "", None]
+    rows = [(k, n, f"c{k}") for k, n in enumerate(names)]
+    text = "".join(
+        "%d,%s,%s,Town,2024-01-01 09:00:00.000001,2024-01-01 09:00:00\n"
+        % (k, "NULL" if n is None else '"' + n.replace('"', '""') + '"', mail) for k, n, mail in rows
+    )
+    (tmp_path / "export.csv").write_bytes(f"{SNAPSHOT_COLUMNS}\n{text}".encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = read_snapshot_csv(spark, str(tmp_path / "export.csv"), line_breaks=True, null="NULL")
+        assert found.rdd.getNumPartitions() > 4
+        assert sorted((r.customer_id, r.name, r.email) for r in found.collect()) == rows
+        assert {r.created_at for r in found.collect()} == {dt.datetime(2024, 1, 1, 9, 0, 0, 1)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 @pytest.mark.parametrize(
     "old, new, error",
     [("name,email,city", "city,email,name", "CSV header"), ("2024-01-20 09:00:00", "yesterday", "MALFORMED"), ("24,", ",", "NULL")],
