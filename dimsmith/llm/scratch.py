@@ -2,29 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from dimsmith.session import new_folder, written
 
-from dimsmith.session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared checkpoint folder, deleted when the application ends."""
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a shared folder and read back, so later steps never recompute it."""
-    spark = df.sparkSession
-    path = f"{new_folder(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["file_system", "free_name", "new_folder", "written"]
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -103,7 +103,7 @@ def type2_apply_staged(
     updates_first = F.when(is_op(spec.update_code, spec), F.lit(0)).otherwise(F.lit(1)).alias("__grp")
     steps = steps.withColumn("__grp", updates_first)
     id_order = [F.col(STEP).asc(), F.col("__grp").asc(), F.col(spec.key).asc_nulls_last()]
-    return apply_steps(target, steps, [F.col(STEP).asc()], id_order, [STEP, "__grp"], spec, start_id)
+    return apply_steps(target, steps, [F.col(STEP)], id_order, [STEP, "__grp"], [spec.key, STEP], spec, start_id)
 
 
 def batches_by_name(feed: DataFrame, batch_col: str) -> DataFrame:

@@ -6,24 +6,28 @@ same stage twice changes nothing the second time.
 
 ``full_history`` applies every distinct change one at a time instead of only each
 key's latest change per batch, so intermediate versions survive.  It is computed
-in one pass, not change by change: barriers (updates and deletes) split each key's
-changes into groups; whether an update opens depends only on the attributes open
-at the end of the previous group, and a version closes at the first later barrier
-that is a delete or an update to other attributes.  Both are joins on
-(key, group), and the groups come from running sums over each key's changes.
+in one pass, not change by change: after an update only versions with its attributes are
+open, and after a delete none.  So whether an update opens a version depends on the update or
+delete before it and on the inserts since, and a version closes at the first later delete or
+update to other attributes.  Windows over each key's changes find both.
+
+Long sequences of changes are cut at some of their updates and deletes, so that several tasks
+share a hot key.  The change at a cut also begins the next stretch, which so knows what is open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions.columns import is_op
 from dimsmith.operators import type2
 from dimsmith.operators.keys import assign_ids, largest_id
-from dimsmith.operators.prefix import running_sum_by_key
 from dimsmith.spec import CUSTOMER, DimensionSpec
 
+#: Updates and deletes of a key between two cuts, on average.
+STRETCH = 1 << 17
+
 
 def safe_stage(target: DataFrame, stage: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """The stage with replay safeguards applied.
@@ -61,12 +65,12 @@ def distinct_changes(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFra
     return g.select(*[F.col(f"__c.{c}").alias(c) if c != spec.change_seq else F.col(c) for c in feed.columns])
 
 
-def _same(a: str, b: str, spec: DimensionSpec) -> Column:
-    cond = None
+def _same(state: str, spec: DimensionSpec) -> Column:
+    """Whether the struct ``state`` is an update to the attributes of its row."""
+    same = F.col(f"{state}.{spec.op}") == F.lit(spec.update_code)
     for x in spec.attributes:
-        c = F.col(f"{a}.{x}").eqNullSafe(F.col(f"{b}.{x}"))
-        cond = c if cond is None else cond & c
-    return cond
+        same = same & F.col(x).eqNullSafe(F.col(f"{state}.{x}"))
+    return F.coalesce(same, F.lit(False))
 
 
 def full_history(seed: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
@@ -79,8 +83,8 @@ def full_history(seed: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOME
     """
     I, U, D = (is_op(c, spec) for c in spec.op_codes)
     changes = distinct_changes(feed, spec).filter(I | U | D)
-    order = [F.col(spec.event_time).asc_nulls_last(), F.col(spec.change_seq).asc()]
-    return apply_steps(seed, changes, order, order, [spec.change_seq], spec)
+    order = [F.col(spec.event_time).isNull(), F.col(spec.event_time), F.col(spec.change_seq)]
+    return apply_steps(seed, changes, order, order, [spec.change_seq], [spec.change_seq], spec)
 
 
 def apply_steps(
@@ -89,120 +93,83 @@ def apply_steps(
     step_order: list[Column],
     id_order: list[Column],
     carry: list[str],
+    step_id: list[str],
     spec: DimensionSpec = CUSTOMER,
     start_id: int | None = None,
 ) -> DataFrame:
     """``seed`` after applying ``steps`` one after another, each as a batch of one row per key.
 
-    ``steps`` holds only ``I``, ``U`` and ``D`` rows; ``step_order`` orders the
-    steps of one key (a total order within the key), ``id_order`` orders all
-    opened versions for numbering.  ``carry`` names the extra columns of
-    ``steps`` that the two orders use.  New ids start at ``start_id``, by default one more
-    than the largest of ``seed``.
+    ``steps`` holds only ``I``, ``U`` and ``D`` rows, each identified by the columns ``step_id``;
+    ``step_order`` are the values that order the steps of one key, ascending (a total order within
+    the key), and ``id_order`` orders all opened versions for numbering.  ``carry`` names the extra
+    columns of ``steps`` that the two orders use.  New ids start at ``start_id``, by default one
+    more than the largest of ``seed``.
     """
     key, ts = spec.key, spec.event_time
-
-    # Group of each step: the number of barriers (updates and deletes) at or before
-    # it in the key's order.  The running sum splits a hot key over several tasks.
-    barrier = is_op(spec.update_code, spec) | is_op(spec.delete_code, spec)
-    keyed = steps.filter(F.col(key).isNotNull()).withColumn("__barrier", barrier)
-    keyed = running_sum_by_key(keyed.withColumn("__b", barrier.cast("int")), key, step_order, "__b", "__g")
-    # Five branches below read the grouped steps; write them once to the shared
-    # checkpoint folder instead of recomputing them for each branch.
-    keyed = keyed.drop("__b").checkpoint(eager=True)
-
-    # Attributes open at the end of each (key, group): the seed in group 0, every
-    # insert, and every update (its equal versions, or its own new one, stay open).
-    open_attrs = seed.filter(type2._is_open(spec)).select(key, F.lit(0).alias("__g"), *spec.attributes).unionByName(
-        keyed.filter(~is_op(spec.delete_code, spec)).select(key, "__g", *spec.attributes)
-    ).distinct()
-    updates = keyed.filter(is_op(spec.update_code, spec))
-    u, m = updates.alias("u"), open_attrs.alias("m")
-    has_equal = (F.col(f"u.{key}") == F.col(f"m.{key}")) & (F.col("u.__g") - 1 == F.col("m.__g")) & _same("u", "m", spec)
-    opening_updates = u.join(m, has_equal, "left_anti")
-    inserts = keyed.filter(is_op(spec.insert_code, spec))
-
-    # Barriers and the start of the run that follows each one.  A run is a stretch
-    # of consecutive updates to the same attributes; deletes stand alone.  Each
-    # barrier opens its own group, so the previous barrier is the one in group
-    # g - 1: an equi-join on (key, group) rather than a window over the key.
-    barriers = keyed.filter(F.col("__barrier")).select(key, "__g", spec.op, ts, *spec.attributes)
-    prev = barriers.select(
-        key, (F.col("__g") + 1).alias("__g"), F.col(spec.op).alias("__pop"),
-        *[F.col(x).alias(f"__p_{x}") for x in spec.attributes],
-    )
-    barriers = barriers.join(prev, [key, "__g"], "left")
-    same_as_prev = None
-    for x in spec.attributes:
-        c = F.col(x).eqNullSafe(F.col(f"__p_{x}"))
-        same_as_prev = c if same_as_prev is None else same_as_prev & c
-    new_run = (
-        is_op(spec.delete_code, spec)
-        | F.col("__pop").isNull()
-        | (F.col("__pop") == F.lit(spec.delete_code))
-        | ~F.coalesce(same_as_prev, F.lit(False))
-    )
-    barriers = barriers.select(key, "__g", spec.op, ts, *spec.attributes, new_run.alias("__new_run"))
-    # Number the runs of each key; a barrier's next run start is the first barrier
-    # of the following run, again an equi-join on (key, run).
-    barriers = running_sum_by_key(
-        barriers.withColumn("__nr", F.col("__new_run").cast("int")), key, [F.col("__g").asc()], "__nr", "__run"
-    )
-    starts = barriers.filter(F.col("__new_run")).select(
-        key, (F.col("__run") - 1).alias("__run"), F.struct(F.col(ts).alias("t")).alias("__next_run")
-    )
-    barriers = barriers.join(starts, [key, "__run"], "left").drop("__nr", "__run")
-
-    def closing(versions: DataFrame) -> DataFrame:
-        """Close each version at the first later barrier that deletes or changes it."""
-        v = versions.alias("v")
-        b = barriers.select(
-            key, "__g", F.col(spec.op).alias("__bop"), F.col(ts).alias("__bts"), "__next_run",
-            *[F.col(x).alias(f"__b_{x}") for x in spec.attributes],
-        ).alias("b")
-        j = v.join(b, (F.col(f"v.{key}") == F.col(f"b.{key}")) & (F.col("v.__g") + 1 == F.col("b.__g")), "left")
-        has_b = F.col("b.__g").isNotNull()
-        equal = None
-        for x in spec.attributes:
-            c = F.col(f"v.{x}").eqNullSafe(F.col(f"b.__b_{x}"))
-            equal = c if equal is None else equal & c
-        continues = (F.col("b.__bop") == F.lit(spec.update_code)) & equal
-        shut = has_b & (~continues | F.col("b.__next_run").isNotNull())
-        at = F.when(continues, F.col("b.__next_run.t")).otherwise(F.col("b.__bts"))
-        out = []
-        for c in spec.type2_columns:
-            if c in (spec.effective_to, spec.updated_at):
-                out.append(F.when(shut, at).otherwise(F.col(f"v.{c}")).alias(c))
-            elif c == spec.is_current:
-                out.append(F.when(shut, F.lit(False)).otherwise(F.col(f"v.{c}")).alias(c))
-            else:
-                out.append(F.col(f"v.{c}").alias(c))
-        return j.select(*out)
-
-    def as_versions(rows: DataFrame, group: Column) -> DataFrame:
-        return rows.select(
-            key, *spec.attributes, F.col(ts).alias(spec.effective_from),
-            F.lit(None).cast("timestamp_ntz").alias(spec.effective_to), F.lit(True).alias(spec.is_current),
-            spec.created_at, spec.updated_at, ts, *carry, group.alias("__g"),
-        )
-
-    opened = (
-        as_versions(opening_updates, F.col("__g"))
-        .unionByName(as_versions(inserts, F.col("__g")))
-        .unionByName(as_versions(steps.filter(F.col(key).isNull() & ~is_op(spec.delete_code, spec)),
-                                 F.lit(None).cast("bigint")))
-    )
     if start_id is None:
         start_id = largest_id(seed, spec.surrogate_id) + 1
-    numbered = assign_ids(opened, id_order, start_id, spec.surrogate_id)
-
-    seed_open = type2.current(seed, spec).withColumn("__g", F.lit(0).cast("bigint"))
-    seed_rest = type2.closed(seed, spec).select(*spec.type2_columns)
-    new_keyed = numbered.filter(F.col(key).isNotNull()).select(*spec.type2_columns, "__g")
-    new_null = numbered.filter(F.col(key).isNull()).select(*spec.type2_columns)
-    return (
-        closing(seed_open)
-        .unionByName(seed_rest)
-        .unionByName(closing(new_keyed))
-        .unionByName(new_null)
+    # Updates and deletes decide what stays open; a missing key matches nothing.
+    decides = F.col(key).isNotNull() & (is_op(spec.update_code, spec) | is_op(spec.delete_code, spec))
+
+    cut = decides & (F.pmod(F.xxhash64(*step_id), F.lit(STRETCH)) == 0)
+    moment = F.struct(*[c.alias(f"m{i}") for i, c in enumerate(step_order)])
+    cuts = steps.filter(cut).groupBy(key).agg(F.collect_list(moment).alias("__cuts"))
+    stretch = F.coalesce(F.array_size(F.filter("__cuts", lambda c: c < moment)).cast("long"), F.lit(0))
+    stretch = F.when(F.col(key).isNull(), F.xxhash64(*step_id)).otherwise(stretch)
+    again = F.explode(F.when(cut, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    columns = [key, *spec.attributes, spec.op, ts, spec.created_at, spec.updated_at, *carry]
+    changes = steps.join(F.broadcast(cuts), key, "left").select(*columns, stretch.alias("__stretch"), again.alias("__again"))
+    changes = changes.withColumn("__stretch", F.col("__stretch") + F.col("__again").cast("long"))
+
+    # Open versions of the seed come before all steps of their key.
+    matched = type2._is_open(spec) & F.col(key).isNotNull()
+    standing = seed.filter(matched).withColumnRenamed(spec.effective_from, ts).drop(spec.is_current)
+    standing = standing.withColumns({"__stretch": F.lit(0).cast("long"), "__again": F.lit(False)})
+    rows = standing.unionByName(changes, allowMissingColumns=True)
+
+    of_key = Window.partitionBy(key, "__stretch")
+    forward = of_key.orderBy(F.col(spec.op).isNotNull(), *step_order)
+    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later = of_key.orderBy(F.col("__place").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*",
+        F.last(F.when(decides, F.struct(spec.op, *spec.attributes)), ignorenulls=True).over(earlier).alias("__before"),
+        F.count(F.when(decides, 1)).over(earlier).alias("__decided"),
+        F.row_number().over(forward).alias("__place"),
+    )
+    # A turn is a delete, or an update to other attributes than the one before it.
+    turn = decides & ~(is_op(spec.update_code, spec) & _same("__before", spec))
+    rows = rows.withColumn("__turn", F.last(F.when(turn, F.struct(F.col(ts).alias("at"))), ignorenulls=True).over(later))
+    decision = F.struct(spec.op, *spec.attributes, F.struct(F.col(ts).alias("at")).alias("now"), F.col("__turn").alias("turn"))
+    rows = rows.withColumn("__next", F.last(F.when(decides, decision), ignorenulls=True).over(later))
+    end = F.when(_same("__next", spec), F.col("__next.turn")).otherwise(F.col("__next.now"))
+
+    # An update opens no version where an equal one is open, from the update before it or from since then.
+    equals = Window.partitionBy(key, "__stretch", "__decided", *spec.attributes)
+    rows = rows.withColumn("__met", F.max(~decides).over(equals))
+    found = F.col(key).isNotNull() & (_same("__before", spec) | F.col("__met"))
+    opens = is_op(spec.insert_code, spec) | (is_op(spec.update_code, spec) & ~found)
+    old = F.col(spec.op).isNull() | F.col("__again")
+    rows = rows.filter(old | opens).select(
+        spec.surrogate_id, key, *spec.attributes, ts, spec.effective_to, spec.created_at, spec.updated_at, *carry,
+        "__stretch", "__again", old.alias("__old"), end.alias("__end"), F.when(F.col("__again"), F.col("__turn")).alias("__turn"),
+    )
+    rows = assign_ids(rows, [F.col("__old"), *id_order], start_id, "__id")
+
+    # What is open at the end of a stretch closes at the first turn of the stretches after it.
+    onwards = Window.partitionBy(key).orderBy(F.col("__stretch").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    turns = rows.filter("__again").select(
+        key, (F.col("__stretch") - 1).alias("__stretch"), F.last("__turn", ignorenulls=True).over(onwards).alias("__then")
     )
+    rows = rows.filter("NOT __again").join(F.broadcast(turns), [key, "__stretch"], "left")
+    rows = rows.withColumn("__end", F.coalesce("__end", "__then"))
+    shut = F.col("__end").isNotNull()
+    values = {
+        spec.surrogate_id: F.when(F.col("__old"), F.col(spec.surrogate_id)).otherwise(F.col("__id")),
+        spec.effective_from: F.col(ts),
+        spec.effective_to: F.when(shut, F.col("__end.at")).otherwise(F.col(spec.effective_to)),
+        spec.updated_at: F.when(shut, F.col("__end.at")).otherwise(F.col(spec.updated_at)),
+        spec.is_current: ~shut,
+    }
+    versions = rows.select(*[values.get(c, F.col(c)).alias(c) for c in spec.type2_columns])
+    return versions.unionByName(seed.filter(~matched).select(*spec.type2_columns))

@@ -1,9 +1,11 @@
 """Jobs without a SQL statement of their result, checked against the row-by-row model."""
 
 import os
+from pathlib import Path
 
 import pytest
 
+from dimsmith.operators import replay
 from dimsmith.plans import warehouse as w
 
 import simulate as sim
@@ -63,3 +65,20 @@ def test_type2_by_file_matches_sequential_runs(spark, small):
     got = as_tuples(rows(w.scd2_apply_by_file(spark, root)), T2)
     want = as_tuples(versions, T2)
     assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("job", [test_full_history_matches_one_change_at_a_time, test_type2_by_file_matches_sequential_runs])
+def test_cuts_in_the_changes_of_a_customer_leave_the_result(spark, small, monkeypatch, job):
+    monkeypatch.setattr(replay, "STRETCH", 2)
+    job(spark, small)
+
+
+def test_full_history_keeps_little_more_than_its_rows(spark, sf01):
+    def size(folder):
+        return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+    kept = spark.sparkContext.getCheckpointDir()
+    before = size(kept)
+    w.scd2_full_history(spark, sf01).count()
+    tables = sum(os.path.getsize(f"{sf01}/{t}.parquet") for t in ("customer_cdc", "customer_snapshot"))
+    assert size(kept) - before < 3 * tables
