@@ -40,7 +40,7 @@ def stage_per_batch(feed: DataFrame, order: DataFrame, batch_col: str, spec: Dim
     list are dropped.  The reduction is a map-side combined aggregate, so a hot
     key costs at most one row per batch after it.
     """
-    ranked = change_order(spec)
+    ranked = [c for c in change_order(spec) if c != batch_col]  # which is the same for all rows of a batch
     rest = [c for c in spec.stage_columns if c != spec.key and c not in ranked]
     newest = F.max(F.struct(*[F.col(c) for c in ranked + rest])).alias("__newest")
     listed = feed.join(order.select(batch_col, STEP), batch_col, "inner")
