near_dedup: move only the texts that are compared

Symptom: Finding near-duplicates shuffled every document again for each of its five comparisons, although most documents have no possible partner.
Evidence: Event logs over 51,000 documents (0.10 GB): 1053 MB of shuffle written and 1425 read; the stages that send whole documents to the pairs make up most of it.
Fix: The first comparison takes only the texts of its pairs. The texts still open after it are stored once, and all later comparisons read those. Pairs and open keys are written first, so Spark knows their size when it picks the join.
Effect: at 0.6 GB of input CPU 978 -> 953 s, shuffle 5.57 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.85 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6537 -> 5971 s, shuffle 76.05 -> 39.26 GB, spill 0.02 -> 0.02 GB, read 67.98 -> 48.42 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 1044 -> 1044 MB; with hot keys, at 0.6 GB of input CPU 1088 -> 1137 s, shuffle 2.70 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.93 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -393,11 +393,16 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     single = copies.filter("kept AND key IS NOT NULL").select("key")
     sketches = written(sketch_texts(docs).join(single, "key", "left_semi"), "sketches")
     classes = sketches.select("key", F.col("key").alias("root"))
-    classes = joined(classes, written(confirmed(nearest_pairs(sketches, least), docs, least), "near-links"))
+    pairs = written(nearest_pairs(sketches, least), "pairs")
+    paired = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi")
+    classes = joined(classes, written(confirmed(pairs, paired, least), "near-links"))
 
     groups = written(mixed_groups(sketches, classes), "groups")
-    runs = text_runs(docs.join(groups.select("text.key").distinct(), "key", "left_semi"))
-    runs = written(shared_runs(written(runs, "runs"), classes, least), "open-runs")
+    # Only texts of these groups are compared from here on.  Their keys are written first, so that
+    # Spark knows how few they are before it decides whether to move all texts to them.
+    still_open = written(groups.select("text.key").distinct(), "open-keys")
+    docs = written(docs.join(still_open, "key", "left_semi"), "open-texts")
+    runs = written(shared_runs(written(text_runs(docs), "runs"), classes, least), "open-runs")
     classes = join_crowded(runs, classes, docs, least)
     groups = groups.select(F.col("text.key").alias("key"), "text.runs", "place", "value", "texts").join(classes, "key")
     groups = groups.join(runs.select("key").distinct(), "key", "left_semi")

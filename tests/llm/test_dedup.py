@@ -76,6 +76,28 @@ def test_near_duplicates_find_every_similar_pair(spark):
     assert near_dedup.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_move_only_texts_that_may_have_a_partner(spark, monkeypatch):
+    # Made-up texts: 300 have nothing in common, 6 share most words, and one of these comes twice, as does a null key.
+    rng = random.Random(4)
+    rows = [(i, " ".join(words(rng, 80)), "", 0) for i in range(300)]
+    shared = words(rng, 100)
+    rows += [(300 + i, " ".join([*shared, "own%d" % i, *words(rng, 8 * i)]), "", 0) for i in range(6)]
+    rows += [rows[302], (None, rows[300][1], "", 0), (None, None, "", 0)]
+    compare, given = near_dedup.confirmed, []
+
+    def counted(pairs, docs, least):
+        given.append(docs.count())
+        return compare(pairs, docs, least)
+
+    monkeypatch.setattr(near_dedup, "confirmed", counted)
+    found = near_dedup.find_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(given) > 1 and max(given) <= 8
+    classes = {r.doc_id: r.class_id for r in found if r.doc_id is not None}
+    assert len(classes) == 306 and all(classes[i] == i for i in range(300))
+    assert [classes[i] for i in (300, 301, 302)] == [300] * 3
+    assert {(r.class_id, r.kept) for r in found if r.doc_id is None} == {(300, True), (None, True)}
+
+
 def test_near_duplicates_meet_within_a_large_template_group(spark):
     # Made-up texts of 115 runs, 100 of them a template: alone that is a similarity of 0.77, with 4 more runs 0.83.
     rng = random.Random(8)
