customer_month_snapshot: sort the months of each customer once

Symptom: The monthly snapshot spilled to disk: every version was spread over its months first, and these many rows were then sorted four times and moved three times.
Evidence: Event logs over 496,000 versions and 1.2 million sales, with 1 GB of memory for 6 tasks: 512 MB spilled, 323 MB of shuffle written.
Fix: Versions of a customer that cover the same months are reduced to the one that counts before they are spread. The months are then placed by customer, so one sort serves both the grouping and the running sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 693 s, shuffle 4.28 -> 2.35 GB, spill 0.18 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 3776 -> 2593 s, shuffle 26.04 -> 14.48 GB, spill 3.36 -> 0.00 GB, read 7.97 -> 7.83 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 1544 -> 604 MB; with hot keys, at 1 GB of input CPU 859 -> 704 s, shuffle 4.21 -> 2.28 GB, spill 0.09 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 940 -> 772 MB.

@@ -145,13 +145,14 @@ def month_snapshots(
     opened = F.greatest(F.trunc(spec.effective_from, "month"), lo)
     # A version that ends within a month is no longer valid at that month's end.
     closed = F.least(F.add_months(F.trunc(spec.effective_to, "month"), -1), hi)
-    months = F.when(opened <= closed, F.sequence(opened, closed, F.expr("INTERVAL 1 MONTH")))
-    valid = (
-        history.filter(has_period(spec))
-        .select(spec.key, F.explode(months).alias("month"), F.struct(spec.effective_from, sid).alias("v"))
-        .groupBy(spec.key, "month")
-        .agg(F.max("v")[sid].alias(sid))
+    # A key has few different spans of months, however many versions it has.
+    spans = (
+        history.filter(has_period(spec) & (opened <= closed))
+        .groupBy(spec.key, opened.alias("opened"), closed.alias("closed"))
+        .agg(F.max(F.struct(spec.effective_from, sid)).alias("v"))
     )
+    months = F.sequence("opened", "closed", F.expr("INTERVAL 1 MONTH"))
+    valid = spans.select(spec.key, F.explode(months).alias("month"), "v")
     # Everything before the first month counts as one month more.
     month = F.greatest(F.trunc(at, "month"), F.add_months(lo, -1))
     sold = (
@@ -159,8 +160,9 @@ def month_snapshots(
         .groupBy(spec.key, month.alias("month"))
         .agg(F.count(F.lit(1)).alias("n_sales"), F.coalesce(F.sum(amount), F.lit(0)).alias("amount_cents"))
     )
-    both = valid.unionByName(sold, allowMissingColumns=True).groupBy(spec.key, "month").agg(
-        F.max(sid).alias(sid),
+    # Placed by key, the rows are sorted once for both the months and the sums over them.
+    both = valid.unionByName(sold, allowMissingColumns=True).repartition(spec.key).groupBy(spec.key, "month").agg(
+        F.max("v")[sid].alias(sid),
         F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"),
         F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("amount_cents"),
     )

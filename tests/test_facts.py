@@ -52,6 +52,27 @@ def test_facts_and_erasure_on_odd_tables(spark, odd, name):
     assert same_multiset(found, wanted), diff(found, wanted)
 
 
+def test_months_of_versions_are_moved_and_sorted_once(spark):
+    def at(*day):
+        return dt.datetime(*day)
+
+    # Overlapping versions, two with the same start, one within a month, one without a key and one without a start.
+    periods = [
+        (1, 7, at(2022, 11, 5), at(2023, 3, 1)), (2, 7, at(2023, 1, 9), None), (3, 7, at(2023, 1, 9), at(2023, 2, 28)),
+        (4, 7, at(2023, 2, 1), at(2023, 2, 20)), (5, None, at(2023, 1, 1), None), (6, 8, None, None),
+    ]
+    versions = [(sid, key, None, None, None, start, end, end is None, None, None) for sid, key, start, end in periods]
+    sales = [(7, at(2022, 10, 1), 5), (7, at(2023, 2, 3), None), (8, at(2023, 1, 1), 2), (None, at(2023, 1, 2), 3), (None, at(2023, 1, 3), 4)]
+    history = spark.createDataFrame(versions, CUSTOMER.type2_schema)
+    sold = spark.createDataFrame([*sales, (7, None, 9)], "customer_id long, sold_at timestamp_ntz, cents long")
+    rows = facts.month_snapshots(sold, history, "sold_at", "cents", "2022-12-01", "2023-02-01")
+    assert {(*r[1:], r[0].month) for r in rows.collect()} == {
+        (7, 1, 0, 0, 5, 12), (7, 3, 0, 0, 5, 1), (7, 2, 1, 0, 5, 2), (8, None, 1, 2, 2, 1), (None, None, 2, 7, 7, 1),
+    }
+    after_months = rows._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert after_months.count("Exchange ") == 1 and after_months.count("Sort [") == 1
+
+
 def test_placeholders_join_the_dimension_once(spark, sf001, tmp_path):
     spark.conf.set("dimsmith.store.dir", str(tmp_path))
     fact = w.sales_fact_load(spark, sf001)
