scd2_rerun_same_feed: stage the feed once for both runs

Symptom: Applying the same feed twice read and reduced the whole change feed twice.
Evidence: Event logs over 1.85 million changes and 269,000 customers: 7.8 million rows read, 254 MB of shuffle written, 56 stages; the two largest stages are the same scan and grouping of the feed.
Fix: run_type2 takes a stage that the caller already has, and the rerun gives both runs the same one.
Effect: at 1 GB of input CPU 706 -> 746 s, shuffle 2.36 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.06 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2256 -> 1789 s, shuffle 15.01 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 21.31 -> 18.70 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 716 -> 666 s, shuffle 2.19 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -71,20 +71,27 @@ def run_type1(
 
 
 def run_type2(
-    store: DimensionStore, feed: DataFrame, spec: DimensionSpec = CUSTOMER, files: list[str] | None = None
+    store: DimensionStore,
+    feed: DataFrame,
+    spec: DimensionSpec = CUSTOMER,
+    files: list[str] | None = None,
+    stage: DataFrame | None = None,
 ) -> DataFrame:
     """Stage ``feed`` and apply it once to the stored Type 2 table.
 
     Reads and writes the open versions alone: those that the run closes are added to the
     finished ones, which stay as they are.  The next free id comes from the last run.
+    A caller that applies a feed several times can pass its ``stage`` (see :func:`staged`),
+    and releases it afterwards.
     """
-    stage = staged(feed, spec, store.buckets)
+    changes = staged(feed, spec, store.buckets) if stage is None else stage
     try:
         last = store.latest()
-        new = type2.apply(store.open_versions(), stage, spec, last.next_id if last else 1, store.buckets)
+        new = type2.apply(store.open_versions(), changes, spec, last.next_id if last else 1, store.buckets)
         store.commit("type2", type2=new, files=files)
     finally:
-        stage.unpersist()
+        if stage is None:
+            changes.unpersist()
     return store.read("type2")
 
 

@@ -239,9 +239,13 @@ def scd2_apply_to_history(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_rerun_same_feed(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 after applying the whole feed twice; shows the apply is not idempotent."""
-    store = _seeded_store(spark, root, "scd2_rerun", "type2")
-    jobs.run_type2(store, feed(spark, root))
-    return jobs.run_type2(store, feed(spark, root))
+    store, changes = _seeded_store(spark, root, "scd2_rerun", "type2"), feed(spark, root)
+    stage = jobs.staged(changes, spec, store.buckets)
+    try:
+        jobs.run_type2(store, changes, stage=stage)
+        return jobs.run_type2(store, changes, stage=stage)
+    finally:
+        stage.unpersist()
 
 
 def scd2_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,28 @@ def test_finished_versions_are_never_written_again(spark, sf001):
     assert sum(spark.read.parquet(f).count() for f in last) == store.latest().closed_rows
 
 
+def test_a_feed_that_is_applied_twice_is_staged_once(spark, sf001, monkeypatch):
+    # Made-up changes besides: repeated ones, and some without a key, a time or a known operation.
+    feed = w.feed(spark, sf001)
+    some = feed.orderBy("change_seq", "source_file").limit(5)
+    for name, value in ((CUSTOMER.event_time, None), (CUSTOMER.op, "X")):
+        feed = feed.union(some.withColumn(name, F.lit(value).cast(some.schema[name].dataType)))
+    newest = F.lit("2100-01-01").cast("timestamp_ntz")
+    no_key = some.withColumns({CUSTOMER.key: F.lit(None).cast("long"), CUSTOMER.op: F.lit("I"), CUSTOMER.event_time: newest})
+    feed = feed.union(some).union(no_key)
+    store = DimensionStore(spark, new_run_dir(spark, "twice"))
+    jobs.seed(store, w.snapshot(spark, sf001), ("type2",))
+    jobs.run_type2(store, feed)
+    wanted = jobs.run_type2(store, feed).collect()
+
+    stage_changes, calls = jobs.stage_changes, []
+    monkeypatch.setattr(jobs, "stage_changes", lambda *given: calls.append(given) or stage_changes(*given))
+    monkeypatch.setattr(w, "feed", lambda *_: feed)
+    found = w.scd2_rerun_same_feed(spark, sf001).collect()
+    assert len(calls) == 1
+    assert sorted(found, key=repr) == sorted(wanted, key=repr) and any(r.customer_id is None for r in found)
+
+
 def without_cached_plans(plan: str) -> str:
     """A plan's text without the plans below the scans of cached tables."""
     kept, cached_at = [], None
